@@ -32,3 +32,14 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below :func:`shared_dir` for one job's output."""
     return f"{shared_dir(spark)}/riskframe/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_to_workers(module) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Grouped-map and batch functions defined in this library then run on
+    executors that do not have the package installed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
