@@ -261,3 +261,21 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.shap_summary(_gbt_shap(spark, data_dir))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+TRAIN_TEST_SPLIT_SQL = """
+WITH u AS (SELECT SK_ID_CURR, TARGET,
+             ('0x' || substr(md5('42:' || SK_ID_CURR::VARCHAR), 1, 8))::UBIGINT / 4294967296.0 AS u
+           FROM application)
+SELECT SK_ID_CURR, TARGET, CASE WHEN u < 0.3 THEN 'test' ELSE 'train' END AS split FROM u
+"""
+
+STRATIFIED_FOLDS_SQL = """
+WITH u AS (SELECT SK_ID_CURR, TARGET,
+             ('0x' || substr(md5('42:' || SK_ID_CURR::VARCHAR), 1, 8))::UBIGINT / 4294967296.0 AS u
+           FROM application)
+SELECT SK_ID_CURR, TARGET, ntile(5) OVER (PARTITION BY TARGET ORDER BY u, SK_ID_CURR)::INTEGER AS fold
+FROM u WHERE u >= 0.3
+"""

@@ -163,3 +163,100 @@ def scorecard_training(spark: SparkSession, data_dir: str, max_features: int = 8
             for i, f in enumerate(chosen)]
     base = spark.createDataFrame(rows, "step int, feature string, train_ks double, coefficient double")
     return base.select("*", test_ks.alias("test_ks"), test_auc.alias("test_auc"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+def _bins_sql(source: str, numeric: list[str], text: list[str]) -> str:
+    """Per (feature, bin): kind, value, bad and good counts, over ``source`` (a query with TARGET)."""
+    num_cols = ", ".join(f"{c}::DOUBLE AS {c}" for c in numeric)
+    parts = [f"""
+num_w AS (SELECT TARGET, {num_cols} FROM src),
+num AS (FROM num_w UNPIVOT INCLUDE NULLS (value FOR feature IN ({', '.join(numeric)}))),
+nd AS (SELECT feature, count(DISTINCT value) AS d, count(value) AS n FROM num GROUP BY feature),
+nb AS (SELECT num.feature, TARGET,
+         CASE WHEN value IS NULL THEN 'null' WHEN nd.d <= 10 THEN 'value' ELSE 'rank' END AS bin_kind,
+         CASE WHEN value IS NULL THEN NULL WHEN nd.d <= 10 THEN value
+              ELSE ((10 * (rank() OVER (PARTITION BY num.feature, value IS NULL ORDER BY value) - 1)) // nd.n)::DOUBLE
+         END AS bin_value, NULL::VARCHAR AS bin_text
+       FROM num JOIN nd ON nd.feature = num.feature)"""]
+    union = "SELECT * FROM nb"
+    if text:
+        parts.append(f"""
+txt_w AS (SELECT TARGET, {', '.join(text)} FROM src),
+txt AS (FROM txt_w UNPIVOT INCLUDE NULLS (value FOR feature IN ({', '.join(text)}))),
+tb AS (SELECT feature, TARGET, CASE WHEN value IS NULL THEN 'null' ELSE 'value' END AS bin_kind,
+         NULL::DOUBLE AS bin_value, value AS bin_text FROM txt)""")
+        union += " UNION ALL SELECT * FROM tb"
+    return f"""
+WITH src AS ({source}),{','.join(parts)},
+bins AS (SELECT feature, bin_kind, bin_value, bin_text, count(*) FILTER (WHERE TARGET = 1) AS bad,
+           count(*) FILTER (WHERE TARGET = 0) AS good FROM ({union}) GROUP BY ALL),
+tot AS (SELECT count(*) FILTER (WHERE TARGET = 1) AS B, count(*) FILTER (WHERE TARGET = 0) AS G FROM src),
+w AS (SELECT bins.*, greatest(bad, 1)::DOUBLE / tot.B AS b, greatest(good, 1)::DOUBLE / tot.G AS g
+      FROM bins, tot)
+"""
+
+
+_APP_NUMERIC = ["CNT_CHILDREN", "AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE", "DAYS_BIRTH",
+                "DAYS_EMPLOYED", "DAYS_REGISTRATION", "DAYS_ID_PUBLISH", "OWN_CAR_AGE", "CNT_FAM_MEMBERS",
+                "REGION_RATING_CLIENT", "EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "DAYS_LAST_PHONE_CHANGE",
+                "FLAG_DOCUMENT_3", "FLAG_DOCUMENT_12", "AMT_REQ_CREDIT_BUREAU_YEAR"]
+_APP_TEXT = ["NAME_CONTRACT_TYPE", "CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY", "NAME_TYPE_SUITE",
+             "NAME_INCOME_TYPE", "NAME_EDUCATION_TYPE", "NAME_FAMILY_STATUS", "NAME_HOUSING_TYPE", "OCCUPATION_TYPE",
+             "ORGANIZATION_TYPE"]
+
+
+def _nan_free_application() -> str:
+    from riskframe.plans.credit import nan_free
+
+    return nan_free("application")
+
+
+INFORMATION_VALUE_SQL = _bins_sql(_nan_free_application(), _APP_NUMERIC, _APP_TEXT) + """
+, iv AS (SELECT feature, sum((b - g) * ln(b / g)) AS iv FROM w GROUP BY feature)
+SELECT feature, iv, row_number() OVER (ORDER BY iv DESC, feature)::INTEGER AS rank FROM iv
+"""
+
+TOP_BOTTOM_IV_SQL = f"""
+WITH v AS ({INFORMATION_VALUE_SQL})
+SELECT 'top' AS "end", row_number() OVER (ORDER BY iv DESC, feature)::INTEGER AS rank, feature, iv FROM v
+QUALIFY rank <= 10
+UNION ALL
+SELECT 'bottom', row_number() OVER (ORDER BY iv ASC, feature)::INTEGER, feature, iv FROM v
+QUALIFY row_number() OVER (ORDER BY iv ASC, feature) <= 10
+"""
+
+
+def _crafted_train_sql() -> str:
+    from riskframe.plans.credit import APPLICANT_CRAFTED_FEATURES_SQL
+
+    return f"""
+SELECT * FROM ({APPLICANT_CRAFTED_FEATURES_SQL}) c
+WHERE ('0x' || substr(md5('42:' || c.SK_ID_CURR::VARCHAR), 1, 8))::UBIGINT / 4294967296.0 >= 0.3
+"""
+
+
+def _crafted_columns() -> list[str]:
+    from riskframe.plans.credit import CRAFTED_COLUMNS
+
+    return list(CRAFTED_COLUMNS)
+
+
+WOE_TABLE_SQL = _bins_sql(_crafted_train_sql(), _crafted_columns(), []) + """
+SELECT feature, bin_kind, bin_value, bad, good, ln(b / g) AS woe FROM w
+"""
+
+DROP_LOW_IV_SQL = _bins_sql(_crafted_train_sql(), _crafted_columns(), []) + """
+, iv AS (SELECT feature, sum((b - g) * ln(b / g)) AS iv FROM w GROUP BY feature)
+SELECT feature, iv, iv >= 0.02 AS kept FROM iv
+"""
+
+DROP_SPARSE_COLUMNS_SQL = f"""
+WITH t AS ({_crafted_train_sql()}),
+w AS (SELECT {', '.join(f'{c}::DOUBLE AS {c}' for c in _crafted_columns())} FROM t),
+u AS (FROM w UNPIVOT INCLUDE NULLS (value FOR feature IN ({', '.join(_crafted_columns())})))
+SELECT feature, avg(CASE WHEN value IS NULL THEN 1.0 ELSE 0.0 END) AS missing_share,
+  NOT (avg(CASE WHEN value IS NULL THEN 1.0 ELSE 0.0 END) > 0.5) AS kept
+FROM u GROUP BY feature
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from riskframe.functions.expressions import is_floating, nan_to_null
 
@@ -74,8 +74,16 @@ HISTORY_TABLES = ("bureau", "previous_application", "credit_card_balance", "pos_
                   "installment_payments")
 
 
+_TYPES = {"bigint": LongType, "int": IntegerType, "double": DoubleType, "string": StringType}
+
+
+def schema_columns(name: str) -> list[tuple[str, str]]:
+    """(column, type name) pairs of a credit table, in file order."""
+    return [tuple(part.strip().split(" ", 1)) for part in CREDIT_SCHEMAS[name].split(",")]
+
+
 def schema_of(name: str) -> StructType:
-    return StructType.fromDDL(CREDIT_SCHEMAS[name])
+    return StructType([StructField(c, _TYPES[t](), True) for c, t in schema_columns(name)])
 
 
 def nan_as_null(df: DataFrame) -> DataFrame:
