@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from riskframe.operators.ordering import order_statistics, value_counts_with_rank
+from riskframe.operators.ordering import order_statistics
 
 
 @dataclass
@@ -224,7 +224,7 @@ def fit_woe(df: DataFrame, features: list[str], label: str, n_bins: int = 10,
 def information_value(df: DataFrame, features: list[str], label: str, n_bins: int = 10,
                       max_value_bins: int = 10) -> DataFrame:
     """IV per feature with ``rank`` 1 for the most informative (ties by name)."""
-    _, table = fit_woe(df, features, label, n_bins, max_value_bins)
+    _, table = woe_table(df, features, label, n_bins, max_value_bins)
     iv = table.groupBy("feature").agg(F.sum((F.col("_b") - F.col("_g")) * F.col("woe")).alias("iv"))
     # one row per feature: the ranking window is bounded by the schema width
     w = Window.orderBy(F.col("iv").desc(), F.col("feature").asc())

@@ -7,10 +7,10 @@ quote are quoted with inner quotes doubled.  Files are named
 date.  Only names ending in the suffix (``.csv``) are read, not recursively,
 so stray ``.csv.bak`` copies are skipped.
 
-Each file is parsed by one task in line order (``multiLine``), which keeps a
-file's lines together and gives a per-file order for "the later line wins".
-Drop files are small, so not splitting them costs nothing; the folder's many
-files are spread over tasks.
+Lines end in CRLF and fields hold no line breaks, so files are read line by
+line and large files split across tasks.  A line's place in its file is
+(``file_block_start`` of its split, position within the split), which orders
+"the later line wins" without reading a file in one task.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ SCAN_COLUMNS = ("order_id", "time", "info", "stationName", "type", "file_name",
 
 def csv_reader(spark: SparkSession, suffix: str = ".csv"):
     """The configured CSV reader for drop files (batch)."""
-    return (spark.read.schema(READ_SCHEMA).option("header", True).option("multiLine", True)
+    return (spark.read.schema(READ_SCHEMA).option("header", True)
             .option("escape", '"').option("encoding", "UTF-8").option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", CORRUPT).option("pathGlobFilter", f"*{suffix}"))
 
@@ -56,6 +56,7 @@ def annotate(raw: DataFrame) -> DataFrame:
     return raw.select(
         *SCAN_FIELDS, "extra", CORRUPT,
         F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_seq"),
     ).select("*", load_date_of(F.col("file_name")).alias("load_date"),
              (F.col("extra").isNotNull() | F.col(CORRUPT).isNull()).alias("six_fields"))
@@ -66,6 +67,17 @@ def read_drop_lines(spark: SparkSession, folder: str | list[str], suffix: str =
     return annotate(csv_reader(spark, suffix).csv(folder))
 
 
+def read_drop_lines_whole(spark: SparkSession, folder: str | list[str], suffix: str = ".csv") -> DataFrame:
+    """:func:`read_drop_lines`, persisted with every column parsed.
+
+    The parser's malformed-line flag (which tells five-field lines from
+    six-field ones) is only set when the whole line is parsed; a query that
+    needs few columns would otherwise read a pruned parse.  Persisting the
+    full projection pins the complete parse for every later use.
+    """
+    return read_drop_lines(spark, folder, suffix).persist()
+
+
 def is_bad(lines: DataFrame) -> Column:
     """A line with a sixth field, or a time that does not parse."""
     return F.col("six_fields") | parse_time("time").isNull()
@@ -163,12 +175,13 @@ def upsert_lines(spark: SparkSession, lines: DataFrame, table_path: str) -> Data
     rejects = lines.where(parse_time("time").isNull()).select(*SCAN_FIELDS, "file_name", "load_date")
     rejects.write.mode("append").parquet(f"{table_path.rstrip('/')}/rejects")
     batch = good.select("order_id", parse_time("time").alias("time"), "info", "stationName", "type", "file_name",
-                        F.lit(1).alias("_src"), F.col("line_seq"))
+                        F.lit(1).alias("_src"), F.col("block_start"), F.col("line_seq"))
     old = current_snapshot(spark, table_path)
     if old is not None:
         batch = batch.unionByName(old.select(*UPSERT_COLUMNS, F.lit(0).alias("_src"),
+                                             F.lit(None).cast("bigint").alias("block_start"),
                                              F.lit(None).cast("bigint").alias("line_seq")))
-    merged = latest_per_key(batch, F.struct("file_name", "_src", "line_seq"))
+    merged = latest_per_key(batch, F.struct("file_name", "_src", "block_start", "line_seq"))
     n = len(snapshots(spark, table_path)) + 1
     target = f"{table_path.rstrip('/')}/snapshot_{n:06d}"
     merged.write.mode("errorifexists").parquet(target)
@@ -199,7 +212,7 @@ def isolated_load(spark: SparkSession, folder: str, table_path: str, reject_path
     files are appended to the partitioned table.  Returns the appended rows.
     The parse is persisted first so the bad-line test sees every column.
     """
-    lines = read_drop_lines(spark, folder).persist()
+    lines = read_drop_lines_whole(spark, folder)
     flagged = lines.select("*", is_bad(lines).alias("_bad"))
     bad_files = flagged.where("_bad").select("file_name").distinct()
     accepted = flagged.join(bad_files, "file_name", "left_anti")
@@ -223,7 +236,7 @@ def list_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> DataFr
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per drop file: data lines, malformed lines, and whether an isolated load accepts it."""
-    lines = read_drop_lines(spark, folder)
+    lines = read_drop_lines_whole(spark, folder)
     counts = lines.select("file_name", is_bad(lines).alias("_bad")).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if("_bad").alias("bad_lines"))
     out = list_files(spark, folder).join(counts, "file_name", "left")

@@ -20,12 +20,13 @@ from riskframe.sources import dropfiles
 
 
 def read_drop_stream(spark: SparkSession, folder: str, suffix: str = ".csv", files_per_trigger: int = 100) -> DataFrame:
-    raw = (spark.readStream.schema(dropfiles.READ_SCHEMA).option("header", True).option("multiLine", True)
+    raw = (spark.readStream.schema(dropfiles.READ_SCHEMA).option("header", True)
            .option("escape", '"').option("encoding", "UTF-8").option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", dropfiles.CORRUPT).option("pathGlobFilter", f"*{suffix}")
            .option("maxFilesPerTrigger", files_per_trigger).csv(folder))
     return raw.select(*dropfiles.SCAN_FIELDS, "extra", dropfiles.CORRUPT,
-                      F.col("_metadata.file_name").alias("file_name"))
+                      F.col("_metadata.file_name").alias("file_name"),
+                      F.col("_metadata.file_block_start").alias("block_start"))
 
 
 def start_append(spark: SparkSession, folder: str, table_path: str, checkpoint: str, available_now: bool = True):
@@ -45,7 +46,7 @@ def start_upsert(spark: SparkSession, folder: str, table_path: str, checkpoint:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         annotated = batch.select(
-            *dropfiles.SCAN_FIELDS, "extra", dropfiles.CORRUPT, "file_name",
+            *dropfiles.SCAN_FIELDS, "extra", dropfiles.CORRUPT, "file_name", "block_start",
             F.monotonically_increasing_id().alias("line_seq"),
             dropfiles.load_date_of(F.col("file_name")).alias("load_date"))
         dropfiles.upsert_lines(batch.sparkSession, annotated, table_path)

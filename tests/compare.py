@@ -1,5 +1,6 @@
 """Order-insensitive comparison of a Spark result with a DuckDB result."""
 
+import datetime
 import math
 
 import pandas as pd
@@ -16,7 +17,9 @@ def _norm(v):
         except (ValueError, AttributeError):
             return v
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
