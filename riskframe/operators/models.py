@@ -55,7 +55,7 @@ def logistic(rows: int, c: float = 0.01, label: str = "TARGET") -> LogisticRegre
     """
     return LogisticRegression(featuresCol=FEATURES, labelCol=label, regParam=1.0 / (c * max(rows, 1)),
                               elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                              maxIter=1000, tol=1e-10)
+                              maxIter=300, tol=1e-8)
 
 
 def positive_probability(prob_col: str = "probability") -> Column:

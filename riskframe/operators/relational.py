@@ -45,3 +45,40 @@ def lag_diff(df: DataFrame, key: str, order_cols: list[str], value: str, out: st
     prev = F.when(F.col("_rn") > 1, F.col("_prev_value")).otherwise(
         F.when(F.col("_prev_group_rows").isNotNull(), F.col("_prev_group_value")))
     return joined.select(*df.columns, (F.col(value) - prev).alias(out))
+
+
+def prefix_columns(df: DataFrame, prefix: str, keep=()) -> DataFrame:
+    """Prefix every column name except the ``keep`` (key) columns."""
+    return df.select(*[F.col(c) if c in keep else F.col(c).alias(prefix + c) for c in df.columns])
+
+
+def attach_group_count(df: DataFrame, key: str, col: str, out: str) -> DataFrame:
+    """Add the group's count of non-null ``col`` values to every row, as a new column.
+
+    A grouped count joined back on the key (partial aggregation before the
+    shuffle) rather than a window, so a large group is never sorted in one task.
+    """
+    counts = df.groupBy(key).agg(F.count(col).alias(out))
+    return df.join(counts, key, "left")
+
+
+def last_non_null(df: DataFrame, key: str, col: str, order_by: list[str], tie_breakers=()) -> DataFrame:
+    """Per key, the latest non-null ``col``: greatest order value, a NULL order value
+    counting as the latest, then greatest tie-breakers."""
+    parts = []
+    for o in order_by:
+        parts += [F.col(o).isNull(), F.coalesce(F.col(o), F.lit(0))]
+    order = F.when(F.col(col).isNotNull(), F.struct(*parts, *[F.col(t) for t in tie_breakers]))
+    return df.groupBy(key).agg(F.max_by(col, order).alias(col))
+
+
+def trailing_aggregate(df: DataFrame, key: str, time_col: str, period: int, values: list[str],
+                       inclusive: bool = True) -> DataFrame:
+    """Per key, sums over rows with ``time >= -period`` (``>`` when not inclusive), NULLs as 0.
+
+    Keys with no row in the window get NULL sums; ``rows`` counts window rows.
+    """
+    t = F.col(time_col)
+    w = t >= F.lit(-period) if inclusive else t > F.lit(-period)
+    return df.groupBy(key).agg(F.sum(F.when(w, F.lit(1))).alias("rows"),
+                               *[F.sum(F.when(w, F.coalesce(F.col(v), F.lit(0)))).alias(f"{v}_sum") for v in values])

@@ -206,15 +206,30 @@ class WoeModel:
         return WoeModel(bins, weights)
 
 
-def fit_woe(df: DataFrame, features: list[str], label: str, n_bins: int = 10,
-            max_value_bins: int = 10) -> tuple[WoeModel, DataFrame]:
-    """Fit bins and WOE; return the model and the per-bin table
-    ``(feature, bin_kind, bin_value, bin_text, bad, good, woe)``."""
+def woe_table(df: DataFrame, features: list[str], label: str, n_bins: int = 10,
+              max_value_bins: int = 10) -> tuple[dict[str, FeatureBins], DataFrame]:
+    """Fitted bins and the per-bin table ``(feature, bin_kind, bin_value, bin_text, bad, good, woe)``,
+    left distributed (a text feature may have any number of value bins)."""
     bins, num_counts, txt_counts = fit_bins(df, features, label, n_bins, max_value_bins)
-    counts = _bin_key_table(bins, num_counts, txt_counts).persist()
+    counts = _bin_key_table(bins, num_counts, txt_counts)
     totals = df.agg(F.count_if(F.col(label) == 1).alias("B"), F.count_if(F.col(label) == 0).alias("G"))
     table = woe_columns(counts, totals.select("B").scalar(), totals.select("G").scalar())
-    table = table.select("feature", "bin_kind", "bin_value", "bin_text", "bad", "good", "_b", "_g", "woe").persist()
+    return bins, table.select("feature", "bin_kind", "bin_value", "bin_text", "bad", "good", "_b", "_g", "woe")
+
+
+def fit_woe(df: DataFrame, features: list[str], label: str, n_bins: int = 10,
+            max_value_bins: int = 10, max_bins: int = 10000) -> tuple[WoeModel, DataFrame]:
+    """Fit bins and WOE; return the encoder and the per-bin table.
+
+    The encoder holds one weight per bin as literals, so a feature with more
+    than ``max_bins`` bins (a free-text column) is refused, not truncated.
+    """
+    bins, table = woe_table(df, features, label, n_bins, max_value_bins)
+    table = table.persist()
+    sizes = {r["feature"]: r["n"] for r in table.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    too_many = {f: n for f, n in sizes.items() if n > max_bins}
+    if too_many:
+        raise ValueError(f"too many bins to encode as weight of evidence: {too_many}")
     weights: dict[str, list[tuple]] = {}
     for r in table.select("feature", "bin_kind", "bin_value", "bin_text", "woe").collect():
         weights.setdefault(r["feature"], []).append((r["bin_kind"], r["bin_value"], r["bin_text"], r["woe"]))

@@ -72,7 +72,9 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     woe = WoeModel.load(spark, woe_path)
     rows = frame.count()
     parts = max(1, -(-rows // ROWS_PER_PARTITION))
-    encoded = woe.transform(frame, feats).repartition(parts, KEY).persist()
+    # checkpoint(): the fits below read a short, reliable lineage instead of the whole feature plan
+    encoded = woe.transform(frame, feats).repartition(parts, KEY).checkpoint()
+    frame.unpersist()
     return Prepared(encoded.where(F.col("split") == "train"), encoded.where(F.col("split") == "test"),
                     feats, woe, woe_path)
 
@@ -170,7 +172,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_folds(split.where(F.col("split") == "train"))
 
 
-def out_of_fold(p: Prepared, learners=LEARNERS, k: int = 5, threads: int = 4) -> tuple[DataFrame, dict]:
+def out_of_fold(p: Prepared, learners=LEARNERS, k: int = 5, threads: int = 2) -> tuple[DataFrame, dict]:
     """Held-out scores for train rows and fold-averaged scores for test rows, per learner.
 
     Returns (scores, fitted) where scores is ``(SK_ID_CURR, split, learner, score)``;
@@ -178,7 +180,7 @@ def out_of_fold(p: Prepared, learners=LEARNERS, k: int = 5, threads: int = 4) ->
     """
     spark = p.train.sparkSession
     folds = assign_folds(p.train).select(KEY, "fold")
-    train = p.train.join(folds, KEY).persist()
+    train = p.train.join(folds, KEY).checkpoint()
     rows_per_fold = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     jobs = [(name, f) for name in learners for f in range(1, k + 1)]
 

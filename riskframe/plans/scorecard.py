@@ -84,7 +84,7 @@ def apply_chi_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forward_select(train: DataFrame, candidates: list[str], max_features: int = 8, tol: float = 1e-3,
-                   threads: int = 4) -> list[tuple[int, str, float]]:
+                   threads: int = 2) -> list[tuple[int, str, float]]:
     """Greedy forward selection by the training KS of a logistic model.
 
     Each step fits one logistic model per remaining candidate (concurrently,
@@ -124,7 +124,7 @@ def forward_stepwise_selection(spark: SparkSession, data_dir: str, max_features:
     crafted, feats = _crafted_split(spark, data_dir)
     train = _train(crafted)
     model, _ = fit_woe(train, feats, LABEL)
-    encoded = model.transform(train, feats).persist()
+    encoded = model.transform(train, feats).select(LABEL, *feats).checkpoint()
     path = forward_select(encoded, feats, max_features=max_features)
     return spark.createDataFrame(path, "step int, feature string, ks double")
 
@@ -148,7 +148,7 @@ def scorecard_training(spark: SparkSession, data_dir: str, max_features: int = 8
     train_bins, test_bins = binned(train), binned(test)
     woe, _ = fit_woe(train_bins, kept, LABEL, max_value_bins=10**6)
     woe.save(spark, work_path(spark, "scorecard_woe"))
-    train_w = woe.transform(train_bins, kept).persist()
+    train_w = woe.transform(train_bins, kept).checkpoint()
     test_w = woe.transform(test_bins, kept)
     path = forward_select(train_w, kept, max_features=max_features)
     chosen = [f for _, f, _ in path] or kept[:1]

@@ -27,11 +27,16 @@ READ_SCHEMA = ("order_id string, time string, info string, stationName string, t
 SCAN_COLUMNS = ("order_id", "time", "info", "stationName", "type", "file_name", "load_date")
 
 
-def csv_reader(spark: SparkSession, suffix: str = ".csv"):
-    """The configured CSV reader for drop files (batch)."""
-    return (spark.read.schema(READ_SCHEMA).option("header", True)
-            .option("escape", '"').option("encoding", "UTF-8").option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT).option("pathGlobFilter", f"*{suffix}"))
+def csv_reader(spark: SparkSession, suffix: str = ".csv", quoted: bool = True):
+    """The configured CSV reader for drop files (batch).
+
+    ``quoted=False`` reads the bulk-load dialect without field enclosure: a
+    double quote is then ordinary text.
+    """
+    reader = (spark.read.schema(READ_SCHEMA).option("header", True).option("encoding", "UTF-8")
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+              .option("pathGlobFilter", f"*{suffix}"))
+    return reader.option("escape", '"') if quoted else reader.option("quote", "")
 
 
 def parse_time(c: Column | str) -> Column:
@@ -62,9 +67,10 @@ def annotate(raw: DataFrame) -> DataFrame:
              (F.col("extra").isNotNull() | F.col(CORRUPT).isNull()).alias("six_fields"))
 
 
-def read_drop_lines(spark: SparkSession, folder: str | list[str], suffix: str = ".csv") -> DataFrame:
+def read_drop_lines(spark: SparkSession, folder: str | list[str], suffix: str = ".csv",
+                    quoted: bool = True) -> DataFrame:
     """Every data line of every drop file in the folder(s), fields as written text (empty = NULL)."""
-    return annotate(csv_reader(spark, suffix).csv(folder))
+    return annotate(csv_reader(spark, suffix, quoted).csv(folder))
 
 
 def read_drop_lines_whole(spark: SparkSession, folder: str | list[str], suffix: str = ".csv") -> DataFrame:

@@ -188,3 +188,19 @@ def test_chi_merge_meets_floor(spark):
     assert len(non_null) == 1 or all(b["rows"] >= 0.05 * len(data) for b in non_null)
     merged = chimerge.merge_bins([(1.0, 10, 90), (2.0, 30, 70), (3.0, 1, 1)], 50)
     assert len(merged) == 2 and merged[0][1:3] == (10, 90)
+
+
+def test_relational_helpers(spark):
+    from riskframe.operators import relational
+
+    df = spark.createDataFrame([(1, -3.0, "a", 10), (1, None, None, 11), (1, -1.0, "b", 12), (2, -9.0, None, 20)],
+                               "k long, d double, c string, p long")
+    latest = dict(rows(relational.last_non_null(df, "k", "c", ["d"], ["p"]), "k", "c"))
+    assert latest == {1: "b", 2: None}
+    counted = rows(relational.attach_group_count(df, "k", "c", "n"), "k", "p", "n")
+    assert counted == [(1, 10, 2), (1, 11, 2), (1, 12, 2), (2, 20, 0)]
+    trailing = rows(relational.trailing_aggregate(df, "k", "d", 3, ["p"]), "k", "rows", "p_sum")
+    assert trailing == [(1, 2, 22), (2, None, None)]
+    assert relational.prefix_columns(df, "x_", keep=("k",)).columns == ["k", "x_d", "x_c", "x_p"]
+    top = relational.rows_at_global_max(df.where("d is not null"), "d")
+    assert rows(top, "p") == [(12,)]
