@@ -22,28 +22,32 @@ def rows_at_global_max(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col) == top)
 
 
-def lag_diff(df: DataFrame, key: str, order_cols: list[str], value: str, out: str) -> DataFrame:
+def lag_diff(df: DataFrame, key: str, order_cols: list[str], value: str, out: str,
+             partitions: int | None = None) -> DataFrame:
     """``value`` minus the previous row's ``value`` within ``key``, ordered by ``order_cols``.
 
     NULL on a key's first row or when either value is NULL.  Skew-safe: rows are
-    windowed per (key, first order column), so one hot key is spread over its
-    distinct first-order values; each sub-group's first row takes the last value
-    of the preceding sub-group from a small per-(key, first-order) summary.
+    range-partitioned on (key, order columns), so one hot key is split over
+    several balanced partitions; each range partition is then windowed on its
+    own, and a partition's first row takes the previous partition's last row
+    from a boundary table with one row per partition.
     """
-    head, rest = order_cols[0], list(order_cols[1:])
-    w = Window.partitionBy(key, head).orderBy(*[F.col(c).asc() for c in rest])
-    sort_key = F.struct(*[F.col(c) for c in rest]) if rest else F.lit(1)
-    last_in_group = (df.groupBy(key, head)
-                     .agg(F.max_by(F.col(value), sort_key).alias("_last_value"),
-                          F.count(F.lit(1)).alias("_rows")))
-    w_groups = Window.partitionBy(key).orderBy(F.col(head).asc())
-    previous_group = last_in_group.select(
-        key, head, F.lag("_last_value").over(w_groups).alias("_prev_group_value"),
-        F.lag("_rows").over(w_groups).alias("_prev_group_rows"))
-    numbered = df.select("*", F.row_number().over(w).alias("_rn"), F.lag(value).over(w).alias("_prev_value"))
-    joined = numbered.join(previous_group, on=[key, head], how="left")
-    prev = F.when(F.col("_rn") > 1, F.col("_prev_value")).otherwise(
-        F.when(F.col("_prev_group_rows").isNotNull(), F.col("_prev_group_value")))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(key).asc()] + [F.col(c).asc() for c in order_cols]
+    ranged = df.repartitionByRange(n, *order).select("*", F.spark_partition_id().alias("_part"))
+    w = Window.partitionBy("_part").orderBy(*order)
+    local = ranged.select("*", F.row_number().over(w).alias("_rn"), F.lag(key).over(w).alias("_prev_key"),
+                          F.lag(value).over(w).alias("_prev_value"))
+    sort_key = F.struct(*[F.col(c) for c in [key, *order_cols]])
+    ends = ranged.groupBy("_part").agg(F.max_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")),
+                                                sort_key).alias("_last"))
+    w_parts = Window.orderBy("_part")
+    # one row per range partition: bounded by the partition count, so the window and the broadcast stay small
+    boundary = ends.select("_part", F.lag("_last").over(w_parts).alias("_before"))
+    joined = local.join(F.broadcast(boundary), "_part", "left")
+    prev = (F.when(F.col("_rn") > 1, F.when(F.col("_prev_key") == F.col(key), F.col("_prev_value")))
+            .otherwise(F.when(F.col("_before.k") == F.col(key), F.col("_before.v"))))
     return joined.select(*df.columns, (F.col(value) - prev).alias(out))
 
 

@@ -635,3 +635,26 @@ cols AS (SELECT table_name, count(*)::INTEGER AS column_count,
 SELECT counts.table_name, row_count, column_count, text_columns, numeric_columns
 FROM counts JOIN cols USING (table_name)
 """
+
+
+def _audit_sql() -> str:
+    cleaned = {"application": CLEAN_APPLICATION_SQL, "bureau": CLEAN_BUREAU_SQL,
+               "credit_card_balance": CLEAN_CREDIT_CARD_SQL, "previous_application": CLEAN_PREVIOUS_APPLICATION_SQL}
+
+    def cond(column, rule, param):
+        if rule == "sentinel":
+            return f"{column} = {param!r}" if isinstance(param, str) else f"{column} = {param}"
+        if rule in ("below", "negative"):
+            return f"{column} < {param}"
+        return f"{column} IS NULL"
+
+    parts = []
+    for table, column, rule, param in cleaning.audit_rules():
+        c = cond(column, rule, param)
+        parts.append(f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, "
+                     f"(SELECT count(*) FROM ({nan_free(table)}) WHERE {c}) AS before, "
+                     f"(SELECT count(*) FROM ({cleaned[table]}) WHERE {c}) AS after")
+    return "\nUNION ALL\n".join(parts)
+
+
+CLEANING_AUDIT_SQL = _audit_sql()

@@ -135,8 +135,10 @@ def test_lag_diff_brute_force(spark):
     random.seed(11)
     data = [(random.choice([1, 2, 3]), random.randint(-4, -1), random.choice([10, 11]),
              random.choice([None, float(random.randint(0, 9))])) for _ in range(120)]
+    data += [(9, random.randint(-4, -1), random.choice([10, 11]), float(random.randint(0, 9))) for _ in range(200)]
     df = spark.createDataFrame(data, "k long, m int, p long, v double")
-    out = lag_diff(df, "k", ["m", "p", "v"], "v", "d").collect()
+    out = lag_diff(df, "k", ["m", "p", "v"], "v", "d", partitions=7).collect()
+    assert sorted(map(str, out)) == sorted(map(str, lag_diff(df, "k", ["m", "p", "v"], "v", "d").collect()))
     pdf = pd.DataFrame(data, columns=["k", "m", "p", "v"])
     expected = []
     for _, grp in pdf.groupby("k"):

@@ -12,6 +12,7 @@ CASES = [
     (credit.clean_credit_card_table, credit.CLEAN_CREDIT_CARD_SQL),
     (credit.clean_previous_application_table, credit.CLEAN_PREVIOUS_APPLICATION_SQL),
     (credit.clean_installments_filled, credit.CLEAN_HISTORY_FILL_SQL),
+    (credit.cleaning_audit, credit.CLEANING_AUDIT_SQL),
     (credit.application_ratio_features, credit.APPLICATION_RATIOS_SQL),
     (credit.application_renewal, credit.APPLICATION_RENEWAL_SQL),
     (credit.bureau_loan_features, credit.BUREAU_FEATURES_SQL),
