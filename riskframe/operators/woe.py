@@ -156,22 +156,29 @@ class WoeModel:
     weights: dict[str, list[tuple]]
 
     def woe_expr(self, feature: str) -> Column:
+        """Weight of evidence of the feature's bin; 0 for a bin unseen in training.
+
+        Lookups are literal arrays (rank bins) or literal maps (value bins), so
+        the expression stays small and inside generated code for any number of
+        features.
+        """
         x = F.col(feature)
         fb = self.bins[feature]
         table = self.weights.get(feature, [])
         null_w = next((w for k, _, _, w in table if k == "null"), 0.0)
-        expr = F.when(x.isNull(), F.lit(float(null_w)))
         if fb.kind == "rank":
-            b = rank_bin(x, fb.cuts)
-            for k, v, _, w in table:
-                if k == "rank":
-                    expr = expr.when(b == F.lit(int(v)), F.lit(float(w)))
+            by_bin = {int(v): float(w) for k, v, _, w in table if k == "rank"}
+            size = len(fb.cuts) + 1
+            arr = F.array(*[F.lit(by_bin[i]) if i in by_bin else F.lit(None).cast("double") for i in range(size)])
+            looked = F.try_element_at(arr, rank_bin(x, fb.cuts) + 1)
         else:
-            for k, v, t, w in table:
-                if k == "value":
-                    lit = F.lit(t) if fb.text else F.lit(float(v))
-                    expr = expr.when(x == lit, F.lit(float(w)))
-        return expr.otherwise(F.lit(0.0))
+            pairs = [(t if fb.text else float(v), float(w)) for k, v, t, w in table if k == "value"]
+            if pairs:
+                lookup = F.create_map(*[F.lit(p) for kv in pairs for p in kv])
+                looked = F.try_element_at(lookup, x if fb.text else x.cast("double"))
+            else:
+                looked = F.lit(None).cast("double")
+        return F.when(x.isNull(), F.lit(float(null_w))).otherwise(F.coalesce(looked, F.lit(0.0)))
 
     def bin_expr(self, feature: str) -> Column:
         """The bin value a row falls into (rank number, or the value itself; NULL for the null bin)."""

@@ -260,3 +260,34 @@ SELECT feature, avg(CASE WHEN value IS NULL THEN 1.0 ELSE 0.0 END) AS missing_sh
   NOT (avg(CASE WHEN value IS NULL THEN 1.0 ELSE 0.0 END) > 0.5) AS kept
 FROM u GROUP BY feature
 """
+
+
+def _woe_transform_sql() -> str:
+    from riskframe.plans.credit import APPLICANT_CRAFTED_FEATURES_SQL
+
+    cols = _crafted_columns()
+    as_double = ", ".join(f"{c}::DOUBLE AS {c}" for c in cols)
+    in_list = ", ".join(cols)
+    u = "('0x' || substr(md5('42:' || c.SK_ID_CURR::VARCHAR), 1, 8))::UBIGINT / 4294967296.0"
+    return f"""
+WITH c AS ({APPLICANT_CRAFTED_FEATURES_SQL}),
+train AS (SELECT * FROM c WHERE {u} >= 0.3),
+test AS (SELECT * FROM c WHERE {u} < 0.3),
+trw AS (SELECT {as_double} FROM train),
+tl AS (FROM trw UNPIVOT (value FOR feature IN ({in_list}))),
+nd AS (SELECT feature, count(DISTINCT value) AS d, count(value) AS n FROM tl GROUP BY feature),
+wt AS ({WOE_TABLE_SQL}),
+tew AS (SELECT SK_ID_CURR, TARGET, {as_double} FROM test),
+te AS (FROM tew UNPIVOT INCLUDE NULLS (value FOR feature IN ({in_list}))),
+b AS (SELECT te.SK_ID_CURR, te.TARGET, te.feature,
+        CASE WHEN te.value IS NULL THEN 'null' WHEN coalesce(nd.d, 0) <= 10 THEN 'value' ELSE 'rank' END AS kind,
+        CASE WHEN te.value IS NULL THEN NULL WHEN coalesce(nd.d, 0) <= 10 THEN te.value
+             ELSE least(9, (10 * (SELECT count(*) FROM tl WHERE tl.feature = te.feature AND tl.value < te.value))
+                           // nd.n)::DOUBLE END AS bv
+      FROM te LEFT JOIN nd ON nd.feature = te.feature)
+SELECT b.SK_ID_CURR, b.TARGET, b.feature, coalesce(wt.woe, 0.0) AS woe
+FROM b LEFT JOIN wt ON wt.feature = b.feature AND wt.bin_kind = b.kind AND wt.bin_value IS NOT DISTINCT FROM b.bv
+"""
+
+
+WOE_TRANSFORM_SQL = _woe_transform_sql()

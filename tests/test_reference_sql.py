@@ -52,6 +52,7 @@ CASES = [
     (scorecard.drop_sparse_columns, scorecard.DROP_SPARSE_COLUMNS_SQL),
     (scorecard.drop_low_iv, scorecard.DROP_LOW_IV_SQL),
     (scorecard.woe_table, scorecard.WOE_TABLE_SQL),
+    (scorecard.woe_transform, scorecard.WOE_TRANSFORM_SQL),
 ]
 
 
