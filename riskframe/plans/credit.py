@@ -164,14 +164,15 @@ def crafted_features(tables: dict[str, DataFrame]) -> DataFrame:
     return out.select(KEY, LABEL, *CRAFTED_COLUMNS)
 
 
-def applicant_crafted_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crafted_features(load_credit_tables(spark, data_dir))
-
-
 def save_crafted_features(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
     """Write the crafted feature table as a typed checkpoint for the selection and model jobs."""
     path = path or work_path(spark, "crafted_features")
-    return save_stage(applicant_crafted_features(spark, data_dir), path)
+    return save_stage(crafted_features(load_credit_tables(spark, data_dir)), path)
+
+
+def applicant_crafted_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crafted feature table, saved as a typed stage and read back from it."""
+    return spark.read.parquet(save_crafted_features(spark, data_dir))
 
 
 def feature_table(tables: dict[str, DataFrame], max_levels: int = 10000) -> DataFrame:

@@ -19,7 +19,7 @@ from riskframe.functions.expressions import split_fraction
 from riskframe.operators import cleaning, explain, metrics, models
 from riskframe.operators.ordering import running_totals
 from riskframe.operators.woe import WoeModel, fit_woe
-from riskframe.plans.credit import crafted_features
+from riskframe.plans.credit import save_crafted_features
 from riskframe.session import work_path
 from riskframe.sources.tables import KEY, LABEL, load_credit_tables, numeric_columns
 
@@ -42,11 +42,11 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(app.select(KEY, LABEL)).select(KEY, LABEL, "split")
 
 
-def model_input(tables: dict[str, DataFrame]) -> tuple[DataFrame, list[str]]:
-    """Applicant numeric columns and crafted features, with the split; returns (frame, features)."""
-    app = cleaning.clean_application(tables["application"])
+def model_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Applicant numeric columns and the saved crafted features, with the split; returns (frame, features)."""
+    app = cleaning.clean_application(load_credit_tables(spark, data_dir, ("application",))["application"])
     app_num = numeric_columns(app, exclude=(KEY, LABEL))
-    crafted = crafted_features(tables)
+    crafted = spark.read.parquet(save_crafted_features(spark, data_dir))
     crafted_cols = [c for c in crafted.columns if c not in (KEY, LABEL) and c not in app_num]
     frame = app.select(KEY, *app_num).join(crafted, KEY, "inner")
     frame = with_split(frame.select(KEY, LABEL, *app_num, *crafted_cols))
@@ -64,7 +64,7 @@ class Prepared:
 
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     """Split, fit WOE on train, persist the encoder, and encode both sides (cached)."""
-    frame, feats = model_input(load_credit_tables(spark, data_dir))
+    frame, feats = model_input(spark, data_dir)
     frame = frame.persist()
     train_raw = frame.where(F.col("split") == "train")
     woe, _ = fit_woe(train_raw, feats, LABEL)
@@ -213,8 +213,11 @@ def out_of_fold(p: Prepared, learners=LEARNERS, k: int = 5, threads: int = 2) ->
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold scores; the test AUC per learner is written next to them as a report."""
     p = prepare(spark, data_dir)
     scores, _ = out_of_fold(p)
+    labels = p.train.select(KEY, LABEL).unionByName(p.test.select(KEY, LABEL))
+    learner_test_auc(scores, labels).write.parquet(work_path(spark, "oof_test_auc"))
     return scores
 
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import chimerge, metrics, models, selection
 from riskframe.operators.woe import WoeModel, fit_woe, information_value, top_bottom
-from riskframe.plans.credit import crafted_features
+from riskframe.plans.credit import save_crafted_features
 from riskframe.plans.modelling import with_split
 from riskframe.session import work_path
-from riskframe.sources.tables import KEY, LABEL, load_credit_tables, read_table
+from riskframe.sources.tables import KEY, LABEL, read_table
 
 
 def _crafted_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    crafted = with_split(crafted_features(load_credit_tables(spark, data_dir))).persist()
+    crafted = with_split(spark.read.parquet(save_crafted_features(spark, data_dir))).persist()
     feats = [c for c in crafted.columns if c not in (KEY, LABEL, "u", "split")]
     return crafted, feats
 
