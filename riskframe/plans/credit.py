@@ -659,3 +659,60 @@ def _audit_sql() -> str:
 
 
 CLEANING_AUDIT_SQL = _audit_sql()
+
+
+def _application_columns() -> tuple[list[tuple[str, str]], list[str]]:
+    from riskframe.sources.tables import schema_columns
+
+    cols = schema_columns("application")
+    return cols, [c for c, t in cols if t == "string"]
+
+
+def _profile_basic_sql() -> str:
+    cols, _ = _application_columns()
+    as_text = ", ".join(f"({c} + 0.0)::VARCHAR AS {c}" if t != "string" else f"{c}" for c, t in cols)
+    types = " UNION ALL ".join(f"SELECT '{c}' AS column_name, '{t}' AS data_type, {i} AS pos"
+                               for i, (c, t) in enumerate(cols))
+    return f"""
+WITH a AS ({nan_free('application')}),
+t AS (SELECT {as_text} FROM a),
+u AS (FROM t UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(c for c, _ in cols)}))),
+s AS (SELECT column_name, count(*) AS size, count(*) FILTER (WHERE value IS NULL)::DOUBLE / count(*) AS missing,
+        count(DISTINCT value) AS "distinct" FROM u GROUP BY column_name),
+ty AS ({types})
+SELECT ty.column_name, ty.data_type, s.size, s.missing, s."distinct" FROM ty JOIN s USING (column_name)
+"""
+
+
+COLUMN_PROFILE_BASIC_SQL = _profile_basic_sql()
+
+
+def _text_unpivot_sql() -> str:
+    _, text = _application_columns()
+    return f"""
+c AS ({CLEAN_APPLICATION_SQL}),
+u AS (FROM (SELECT SK_ID_CURR, {', '.join(text)} FROM c) UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(text)}))),
+st AS (SELECT column_name, count(DISTINCT value) AS nd, bool_or(value IS NULL) AS has_null, min(value) AS lo,
+         max(value) AS hi FROM u GROUP BY column_name),
+q AS (SELECT * FROM st WHERE nd + CASE WHEN has_null THEN 1 ELSE 0 END <= 2)"""
+
+
+ENCODE_BINARY_APPLICATION_SQL = f"""
+WITH {_text_unpivot_sql()}
+SELECT u.SK_ID_CURR, u.column_name,
+  CASE WHEN q.nd = 2 THEN CASE WHEN u.value = q.hi THEN 1 ELSE 0 END
+       WHEN q.has_null AND q.nd = 1 THEN CASE WHEN u.value IS NULL THEN 1 ELSE 0 END
+       ELSE 0 END AS code
+FROM u JOIN q USING (column_name)
+"""
+
+ONE_HOT_APPLICATION_SQL = f"""
+WITH {_text_unpivot_sql()},
+rest AS (SELECT u.* FROM u WHERE column_name NOT IN (SELECT column_name FROM q)),
+levels AS (SELECT DISTINCT column_name, value FROM rest WHERE value IS NOT NULL
+           UNION ALL SELECT DISTINCT column_name, NULL FROM rest)
+SELECT r.SK_ID_CURR, r.column_name AS source_column,
+  r.column_name || '_' || coalesce(l.value, 'nan') AS indicator,
+  CASE WHEN l.value IS NULL THEN (r.value IS NULL)::INTEGER ELSE coalesce((r.value = l.value)::INTEGER, 0) END AS value
+FROM rest r JOIN levels l ON l.column_name = r.column_name
+"""

@@ -39,6 +39,9 @@ CASES = [
     (credit.credit_amount_histogram, credit.HISTOGRAM_SQL),
     (credit.channel_value_counts, credit.VALUE_COUNTS_CHANNEL_SQL),
     (credit.previous_application_categories, credit.DISTINCT_CATEGORIES_SQL),
+    (credit.application_profile_basic, credit.COLUMN_PROFILE_BASIC_SQL),
+    (credit.encode_binary_application, credit.ENCODE_BINARY_APPLICATION_SQL),
+    (credit.one_hot_application, credit.ONE_HOT_APPLICATION_SQL),
     (external_score.classification_metrics, external_score.CLASSIFICATION_METRICS_SQL),
     (external_score.roc_curve, external_score.ROC_CURVE_SQL),
     (external_score.auc_score, external_score.AUC_SCORE_SQL),
