@@ -593,7 +593,8 @@ HISTOGRAM_SQL = f"""
 WITH a AS ({nan_free('application')}),
 x AS (SELECT AMT_CREDIT AS x FROM a WHERE AMT_CREDIT IS NOT NULL),
 m AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 10.0 AS w FROM x),
-b AS (SELECT (SELECT count(*) FROM generate_series(1, 9) g(k) WHERE x.x >= m.lo + k * m.w) AS bin FROM x, m),
+b AS (SELECT CASE WHEN m.w > 0 THEN (SELECT count(*) FROM generate_series(1, 9) g(k) WHERE x.x >= m.lo + k * m.w)
+              ELSE 0 END AS bin FROM x, m),
 c AS (SELECT bin, count(*) AS count FROM b GROUP BY bin)
 SELECT s.bin::INTEGER AS bin, m.lo + s.bin * m.w AS lower, m.lo + (s.bin + 1) * m.w AS upper, coalesce(c.count, 0) AS count
 FROM generate_series(0, 9) s(bin) CROSS JOIN m LEFT JOIN c ON c.bin = s.bin

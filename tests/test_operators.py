@@ -205,3 +205,11 @@ def test_relational_helpers(spark):
     assert relational.prefix_columns(df, "x_", keep=("k",)).columns == ["k", "x_d", "x_c", "x_p"]
     top = relational.rows_at_global_max(df.where("d is not null"), "d")
     assert rows(top, "p") == [(12,)]
+
+
+def test_histogram_constant_column(spark):
+    from riskframe.operators import profiling
+
+    df = spark.createDataFrame([(5.0,), (5.0,), (None,)], "AMT_CREDIT double")
+    out = {r["bin"]: r["count"] for r in profiling.histogram(df, "AMT_CREDIT").collect()}
+    assert out[0] == 2 and sum(out.values()) == 2 and len(out) == 10
