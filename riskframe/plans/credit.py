@@ -291,7 +291,7 @@ def approx_quantiles_application(spark: SparkSession, data_dir: str) -> DataFram
     return profiling.approx_quantiles(_t(spark, data_dir, "application"))
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ------------
+# --- check SQL (DuckDB, tables registered as views under their names) ------------
 # Each constant restates one query's result independently of the Spark code; tests
 # compare the two.  NaN is turned into NULL first, as the jobs do on entry.
 

@@ -45,7 +45,7 @@ def lift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.lift_curve(scored_applicants(spark, data_dir))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- check SQL (DuckDB) -------------------------------------------------------------
 
 _SCORED = """
 SELECT TARGET AS label, 1.0 - EXT_SOURCE_2 AS score, CASE WHEN 1.0 - EXT_SOURCE_2 >= 0.5 THEN 1 ELSE 0 END AS prediction

@@ -268,7 +268,7 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.shap_summary(_gbt_shap(spark, data_dir))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- check SQL (DuckDB) -------------------------------------------------------------
 
 TRAIN_TEST_SPLIT_SQL = """
 WITH u AS (SELECT SK_ID_CURR, TARGET,

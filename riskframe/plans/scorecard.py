@@ -165,7 +165,7 @@ def scorecard_training(spark: SparkSession, data_dir: str, max_features: int = 8
     return base.select("*", test_ks.alias("test_ks"), test_auc.alias("test_auc"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- check SQL (DuckDB) -------------------------------------------------------------
 
 def _bins_sql(source: str, numeric: list[str], text: list[str]) -> str:
     """Per (feature, bin): kind, value, bad and good counts, over ``source`` (a query with TARGET)."""

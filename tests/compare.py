@@ -32,7 +32,7 @@ def assert_same_rows(spark_df, duck_rel, rel_tol=1e-7, abs_tol=1e-9):
     left = [tuple(_norm(r[c]) for c in cols) for r in spark_df.collect()]
     dd = duck_rel.df()
     missing = [c for c in cols if c not in dd.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"SQL result lacks columns {missing}"
     right = [tuple(_norm(v) for v in row) for row in dd[cols].itertuples(index=False, name=None)]
     assert len(left) == len(right), f"row count {len(left)} != {len(right)}"
     left.sort(key=_key)

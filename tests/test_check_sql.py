@@ -61,7 +61,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, folder):
+def test_matches_check_sql(spark, job, sql, folder):
     import os
 
     from tests.conftest import data_root
