@@ -213,3 +213,36 @@ def test_histogram_constant_column(spark):
     df = spark.createDataFrame([(5.0,), (5.0,), (None,)], "AMT_CREDIT double")
     out = {r["bin"]: r["count"] for r in profiling.histogram(df, "AMT_CREDIT").collect()}
     assert out[0] == 2 and sum(out.values()) == 2 and len(out) == 10
+
+
+def test_correlation_and_greedy_selection_brute_force(spark):
+    import numpy as np
+
+    from riskframe.operators import selection
+
+    rng = np.random.default_rng(8)
+    n = 300
+    a = rng.normal(size=n)
+    b = a * 0.9 + rng.normal(scale=0.2, size=n)
+    c = rng.normal(size=n)
+    d = np.full(n, 3.0)
+    cols = {"a": a, "b": b, "c": c, "d": d}
+    mask = {k: rng.random(n) < 0.1 for k in cols}
+    rows_ = [tuple(None if mask[k][i] else float(cols[k][i]) for k in cols) for i in range(n)]
+    df = spark.createDataFrame(rows_, "a double, b double, c double, d double")
+    got = selection.correlations(df, list(cols))
+    for x in cols:
+        for y in cols:
+            if x >= y:
+                continue
+            both = ~mask[x] & ~mask[y]
+            xs, ys = cols[x][both], cols[y][both]
+            if xs.std() == 0 or ys.std() == 0:
+                assert got[(x, y)] is None
+            else:
+                assert abs(got[(x, y)] - abs(np.corrcoef(xs, ys)[0, 1])) < 1e-9
+    iv = {"a": 0.1, "b": 0.3, "c": 0.2, "d": 0.05}
+    order = sorted(iv, key=lambda f: (-iv[f], f))
+    decided = selection.greedy_decorrelate(order, got, 0.7)
+    assert decided["b"] == (None, None) and decided["a"][0] == "b" and decided["c"] == (None, None)
+    assert decided["d"] == (None, None)
