@@ -96,3 +96,20 @@ def test_daily_reload_replaces_partition(spark, drop_folder):
     once = dropfiles.reload_day(spark, drop_folder, table).count()
     twice = dropfiles.reload_day(spark, drop_folder, table).count()
     assert once == twice == 8
+
+
+def test_upsert_in_batches_equals_one_load(spark, drop_folder):
+    import shutil
+
+    names = sorted(n for n in os.listdir(drop_folder) if n.endswith(".csv"))
+    first, second = tempfile.mkdtemp(prefix="b1-"), tempfile.mkdtemp(prefix="b2-")
+    for name in names[:2]:
+        shutil.copy(os.path.join(drop_folder, name), first)
+    for name in names[2:]:
+        shutil.copy(os.path.join(drop_folder, name), second)
+    table = tempfile.mkdtemp(prefix="t-") + "/batched"
+    dropfiles.upsert_folder(spark, first, table)
+    batched = sorted(map(tuple, dropfiles.upsert_folder(spark, second, table).collect()), key=str)
+    whole = sorted(map(tuple, dropfiles.upsert_folder(spark, drop_folder, tempfile.mkdtemp() + "/w").collect()),
+                   key=str)
+    assert batched == whole
