@@ -41,3 +41,14 @@ def test_card_differences_ignore_partitioning(spark, odd_dir):
 def test_no_row_at_a_time_python(spark, sf_dir, job):
     plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_no_window_keyed_by_applicant(spark, sf_dir):
+    import re
+
+    plan = credit.applicant_crafted_features(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    plan += crafted_features(load_credit_tables(spark, sf_dir))._jdf.queryExecution().executedPlan().toString()
+    windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
+    assert windows, "expected the ordered balance difference to use windows"
+    for partition_spec in windows:
+        assert not re.search(r"\bSK_ID_CURR#", partition_spec), partition_spec
