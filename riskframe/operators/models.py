@@ -102,6 +102,22 @@ class AdaBoostModel:
         s = self.score_expr()
         return df.select(*keys, s.alias("score"), (s >= 0.5).cast("int").alias("prediction"))
 
+    def save(self, spark, path: str) -> str:
+        """Write the stumps (one JSON row) so the model can be reloaded and applied unchanged."""
+        import json
+        from dataclasses import asdict
+
+        payload = json.dumps({"features": self.features, "stumps": [asdict(st) for st in self.stumps]})
+        spark.createDataFrame([(payload,)], "model string").write.mode("errorifexists").json(path)
+        return path
+
+    @staticmethod
+    def load(spark, path: str) -> "AdaBoostModel":
+        import json
+
+        payload = json.loads(spark.read.json(path).first()["model"])
+        return AdaBoostModel(payload["features"], [Stump(**st) for st in payload["stumps"]])
+
 
 def _leaf_error(node) -> tuple[float, float]:
     """(weight misclassified, total weight) of a leaf from its weighted class counts."""

@@ -107,8 +107,12 @@ def fit_learner(name: str, train: DataFrame, feats: list[str], rows: int | None
 def _single_model(spark: SparkSession, data_dir: str, name: str, save: bool = True) -> DataFrame:
     p = prepare(spark, data_dir)
     scorer, fitted = fit_learner(name, p.train, p.features)
-    if save and hasattr(fitted, "write"):
-        fitted.write().save(work_path(spark, f"model_{name}"))
+    if save:
+        path = work_path(spark, f"model_{name}")
+        if isinstance(fitted, models.AdaBoostModel):
+            fitted.save(spark, path)
+        else:
+            fitted.write().save(path)
     return scorer(p.test)
 
 
@@ -244,7 +248,9 @@ def stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_path(spark, "stack")
     meta.write().save(f"{base}/meta")
     for (name, f), model in fitted.items():
-        if hasattr(model, "write"):
+        if isinstance(model, models.AdaBoostModel):
+            model.save(spark, f"{base}/folds/{name}_{f}")
+        else:
             model.write().save(f"{base}/folds/{name}_{f}")
     return models.score_with(meta, models.assemble(wide.where(F.col("split") == "test"), list(LEARNERS)), [KEY, LABEL])
 

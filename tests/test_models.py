@@ -78,3 +78,13 @@ def test_folds_keep_class_balance(spark):
         sizes = [sum(1 for r in folds if r["TARGET"] == label and r["fold"] == f) for f in range(1, 6)]
         assert max(sizes) - min(sizes) <= 1
         assert sizes == sorted(sizes, reverse=True)
+
+
+def test_adaboost_save_and_load_score_the_same(spark):
+    df = planted(spark, seed=3)
+    ada = models.fit_adaboost(df, ["a", "b", "c"], rounds=3)
+    path = ada.save(spark, tempfile.mkdtemp(prefix="ada-") + "/m")
+    again = models.AdaBoostModel.load(spark, path)
+    first = sorted(map(tuple, ada.score(df, ["SK_ID_CURR"]).collect()))
+    second = sorted(map(tuple, again.score(df, ["SK_ID_CURR"]).collect()))
+    assert first == second
