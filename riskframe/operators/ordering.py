@@ -42,7 +42,9 @@ def _with_slice(df: DataFrame, order_col: str, group_cols: list[str], bounds: li
         return df.withColumn("_slice", _slice_of(x, lits, ascending))
     schema = ", ".join(f"`{g}` {df.schema[g].dataType.simpleString()}" for g in group_cols) + ", _bounds array<double>"
     table = spark.createDataFrame([tuple(b[:-1]) + ([float(v) for v in b[-1]],) for b in bounds], schema)
-    joined = df.join(F.broadcast(table), on=group_cols, how="left")
+    table = table.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], "_bounds")
+    cond = [df[g].eqNullSafe(table[f"_g_{g}"]) for g in group_cols]
+    joined = df.join(F.broadcast(table), on=cond, how="left").select(*[df[c] for c in df.columns], "_bounds")
     return joined.withColumn("_slice", _slice_of(x, F.coalesce(F.col("_bounds"), F.array().cast("array<double>")),
                                                  ascending)).drop("_bounds")
 
@@ -74,10 +76,13 @@ def running_totals(df: DataFrame, order_col: str, sums: list[str], group_cols=()
     offsets = totals.select(*group_cols, "_slice",
                             *[F.coalesce(F.sum(f"_tot_{c}").over(w_prev), F.lit(0)).alias(f"_off_{c}")
                               for c in sums])
-    # offsets has at most groups x slices rows
-    out = local.join(F.broadcast(offsets), on=[*group_cols, "_slice"], how="inner")
-    keep = [c for c in df.columns]
-    return out.select(*keep, *[(F.col(f"_off_{c}") + F.col(f"_local_{c}")).alias(f"{prefix}{c}") for c in sums])
+    # offsets has at most groups x slices rows; NULL group keys match null-safely
+    off = offsets.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], F.col("_slice").alias("_s"),
+                         *[F.col(f"_off_{c}") for c in sums])
+    cond = [local["_slice"] == off["_s"]] + [local[g].eqNullSafe(off[f"_g_{g}"]) for g in group_cols]
+    out = local.join(F.broadcast(off), on=cond, how="inner")
+    return out.select(*[local[c] for c in df.columns],
+                      *[(F.col(f"_off_{c}") + F.col(f"_local_{c}")).alias(f"{prefix}{c}") for c in sums])
 
 
 def value_counts_with_rank(df: DataFrame, group_col: str, value_col: str) -> DataFrame:

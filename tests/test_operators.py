@@ -246,3 +246,9 @@ def test_correlation_and_greedy_selection_brute_force(spark):
     decided = selection.greedy_decorrelate(order, got, 0.7)
     assert decided["b"] == (None, None) and decided["a"][0] == "b" and decided["c"] == (None, None)
     assert decided["d"] == (None, None)
+
+
+def test_running_totals_keep_null_groups(spark):
+    df = spark.createDataFrame([(None, 1.0, 1), (None, 2.0, 2), ("a", 1.0, 5)], "g string, x double, v long")
+    out = sorted((r["g"] or "", r["x"], r["cum_v"]) for r in running_totals(df, "x", ["v"], group_cols=["g"]).collect())
+    assert out == [("", 1.0, 1), ("", 2.0, 3), ("a", 1.0, 5)]
