@@ -137,7 +137,7 @@ def with_following(docs: DataFrame, partitions: int) -> DataFrame:
     """
     ids = docs.select(F.col("doc_id").cast("double").alias("id"))
     cuts = ids.approxQuantile("id", [i / partitions for i in range(1, partitions)], 0.1 / partitions) if partitions > 1 else []
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
     slices = Bucketizer(splits=splits, inputCol="id", outputCol="slice", handleInvalid="keep")
 
     def sliced(df: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def with_following(docs: DataFrame, partitions: int) -> DataFrame:
             "slice", F.col("slice").cast("int")).drop("id")
 
     tops = sliced(docs.select("doc_id")).groupBy("slice").agg(F.max("doc_id").alias("top")).orderBy(F.desc("slice")).collect()
-    lenders = [F.when(F.col("doc_id") == F.lit(tops[(i + 1) % len(tops)]["top"]), F.lit(row["slice"]))
+    lenders = [F.when(F.col("doc_id").eqNullSafe(F.lit(tops[(i + 1) % len(tops)]["top"])), F.lit(row["slice"]))
                for i, row in enumerate(tops)]
     own = sliced(docs)
     to = F.array(F.struct(F.col("slice").alias("to"), F.lit(False).alias("borrowed")))
@@ -199,7 +199,7 @@ def fingerprint_versions(docs: DataFrame) -> DataFrame:
 
     The edited version replaces the last third of the characters by the start of the next
     document in descending order of ``doc_id`` (after the last: the first).  Rows without a
-    doc_id come last in the order; columns other than ``doc_id`` and ``text`` are ignored.
+    doc_id come first in the order; columns other than ``doc_id`` and ``text`` are ignored.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return with_following(docs.select("doc_id", "text"), partitions).mapInArrow(compare_neighbours, SCHEMA)
