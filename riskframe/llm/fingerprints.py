@@ -135,14 +135,14 @@ def with_following(docs: DataFrame, partitions: int) -> DataFrame:
     and sorted last, so each partition can be read as a stream of neighbours.  The document
     after the last one is the first.
     """
+    number = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("nan")))  # in a slice of its own
     ids = docs.select(F.col("doc_id").cast("double").alias("id"))
     cuts = ids.approxQuantile("id", [i / partitions for i in range(1, partitions)], 0.1 / partitions) if partitions > 1 else []
     splits = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
     slices = Bucketizer(splits=splits, inputCol="id", outputCol="slice", handleInvalid="keep")
 
     def sliced(df: DataFrame) -> DataFrame:
-        return slices.transform(df.withColumn("id", F.col("doc_id").cast("double"))).withColumn(
-            "slice", F.col("slice").cast("int")).drop("id")
+        return slices.transform(df.withColumn("id", number)).withColumn("slice", F.col("slice").cast("int")).drop("id")
 
     tops = sliced(docs.select("doc_id")).groupBy("slice").agg(F.max("doc_id").alias("top")).orderBy(F.desc("slice")).collect()
     lenders = [F.when(F.col("doc_id").eqNullSafe(F.lit(tops[(i + 1) % len(tops)]["top"])), F.lit(row["slice"]))
