@@ -87,11 +87,10 @@ def binary_codes_long(df: DataFrame, codes: dict[str, BinaryCode], key: str) ->
     return df.select(F.col(key), F.explode(F.array(*items)).alias("e")).select(key, "e.column_name", "e.code")
 
 
-def fit_one_hot(df: DataFrame, cols=None, max_levels: int = 10000) -> dict[str, list[str]]:
+def fit_one_hot(df: DataFrame, cols=None) -> dict[str, list[str]]:
     """Sorted distinct non-null values of each text column.
 
-    The vocabulary becomes output columns, so it must stay small: a column with
-    more than ``max_levels`` values is refused rather than silently truncated.
+    The values become output columns, so they are brought to the driver, all of them.
     """
     cols = _text_cols(df, cols)
     if not cols:
@@ -99,10 +98,6 @@ def fit_one_hot(df: DataFrame, cols=None, max_levels: int = 10000) -> dict[str,
     wide = df.select(*[F.col(c) for c in cols])
     pairs = (wide.unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
              .distinct())
-    sizes = {r["column_name"]: r["n"] for r in pairs.groupBy("column_name").count().withColumnRenamed("count", "n").collect()}
-    too_many = {c: n for c, n in sizes.items() if n > max_levels}
-    if too_many:
-        raise ValueError(f"too many levels to one-hot encode: {too_many}")
     levels = {c: [] for c in cols}
     for r in pairs.collect():
         levels[r["column_name"]].append(r["value"])
@@ -142,18 +137,18 @@ def one_hot(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
 
 def one_hot_long(df: DataFrame, levels: dict[str, list[str]], key: str) -> DataFrame:
     """(key, source_column, indicator, value) for every row and indicator."""
-    names = indicator_names(levels, existing=[c for c in df.columns if c not in levels])
-    items = [F.struct(F.lit(c).alias("source_column"), F.lit(name).alias("indicator"), _indicator(c, v).alias("value"))
-             for c in levels for v, name in names[c]]
+    # indicators are values here, not column names, so names that differ in case only may stand
+    items = [F.struct(F.lit(c).alias("source_column"), F.lit(f"{c}_{'nan' if v is None else v}").alias("indicator"),
+                      _indicator(c, v).alias("value")) for c in levels for v in [*levels[c], None]]
     if not items:
         return df.sparkSession.createDataFrame([], f"{key} bigint, source_column string, indicator string, value int")
     return (df.select(F.col(key), F.explode(F.array(*items)).alias("e"))
             .select(key, "e.source_column", "e.indicator", "e.value"))
 
 
-def encode_table(df: DataFrame, max_levels: int = 10000) -> tuple[DataFrame, dict, dict]:
+def encode_table(df: DataFrame) -> tuple[DataFrame, dict, dict]:
     """Binary-encode the two-valued text columns, one-hot encode the others."""
     codes = fit_binary_codes(df)
     binary = encode_binary(df, codes)
-    levels = fit_one_hot(binary, [c for c in _text_cols(binary)], max_levels)
+    levels = fit_one_hot(binary, [c for c in _text_cols(binary)])
     return one_hot(binary, levels), codes, levels

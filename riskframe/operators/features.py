@@ -9,6 +9,8 @@ never a filtered self-join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,6 +90,37 @@ def bureau_balance_features(bureau_balance: DataFrame, period: int = 2) -> DataF
     )
 
 
+def applicant_delinquency(application: DataFrame, bureau: DataFrame, levels: DataFrame) -> DataFrame:
+    """Loans with a balance history, and sum and mean of their levels, for each applicant.
+
+    ``levels`` is the result of :func:`bureau_balance_features`; repeated bureau rows count once.
+    """
+    level = F.col("last_2_bureau_balance_dpd_level_sum")
+    owned = bureau.select("SK_ID_BUREAU", "SK_ID_CURR").distinct().join(levels, "SK_ID_BUREAU")
+    summed = owned.groupBy("SK_ID_CURR").agg(
+        F.count("*").alias("bb_loans"), F.sum(level).cast("bigint").alias("bb_dpd_level_sum"), F.avg(level).alias("bb_dpd_level_mean"))
+    return application.select("SK_ID_CURR").join(summed, "SK_ID_CURR", "left")
+
+
+def category_shares(application: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
+    """Per applicant, history table, text column and category: the share of the applicant's rows.
+
+    A missing value is a category of its own.  Rows are counted before the shuffle, so an
+    applicant with very many rows costs no more there than one with few.
+    """
+    parts = []
+    for name, df in histories.items():
+        texts = [c for c, kind in df.dtypes if kind == "string"]
+        counts = (df.select("SK_ID_CURR", *texts).unpivot(["SK_ID_CURR"], texts, "column_name", "category")
+                  .groupBy("SK_ID_CURR", "column_name", "category").agg(F.count("*").alias("n")))
+        parts.append(counts.withColumn("table_name", F.lit(name)))
+    counts = reduce(DataFrame.unionByName, parts)
+    whole = Window.partitionBy("SK_ID_CURR", "table_name", "column_name")
+    shares = counts.withColumn("share", F.col("n") / F.sum("n").over(whole))
+    return shares.join(application.select("SK_ID_CURR"), "SK_ID_CURR", "left_semi").select(
+        "SK_ID_CURR", "table_name", "column_name", "category", "share")
+
+
 def previous_application_features(prev: DataFrame) -> DataFrame:
     """Latest named sales channel and share of refused earlier applications.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import shared_dir
+
 
 def semi_join(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``ids`` (no duplication, no extra columns)."""
@@ -35,7 +37,9 @@ def lag_diff(df: DataFrame, key: str, order_cols: list[str], value: str, out: st
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(key).asc()] + [F.col(c).asc() for c in order_cols]
-    ranged = df.repartitionByRange(n, *order).select("*", F.spark_partition_id().alias("_part"))
+    # both uses below need the same partitions; sorting again could cut them elsewhere
+    shared_dir(spark)
+    ranged = df.repartitionByRange(n, *order).select("*", F.spark_partition_id().alias("_part")).checkpoint()
     w = Window.partitionBy("_part").orderBy(*order)
     local = ranged.select("*", F.row_number().over(w).alias("_rn"), F.lag(key).over(w).alias("_prev_key"),
                           F.lag(value).over(w).alias("_prev_value"))

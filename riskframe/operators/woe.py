@@ -225,18 +225,10 @@ def woe_table(df: DataFrame, features: list[str], label: str, n_bins: int = 10,
 
 
 def fit_woe(df: DataFrame, features: list[str], label: str, n_bins: int = 10,
-            max_value_bins: int = 10, max_bins: int = 10000) -> tuple[WoeModel, DataFrame]:
-    """Fit bins and WOE; return the encoder and the per-bin table.
-
-    The encoder holds one weight per bin as literals, so a feature with more
-    than ``max_bins`` bins (a free-text column) is refused, not truncated.
-    """
+            max_value_bins: int = 10) -> tuple[WoeModel, DataFrame]:
+    """Fit bins and WOE; return the encoder, which holds every bin's weight, and the per-bin table."""
     bins, table = woe_table(df, features, label, n_bins, max_value_bins)
     table = table.persist()
-    sizes = {r["feature"]: r["n"] for r in table.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_many = {f: n for f, n in sizes.items() if n > max_bins}
-    if too_many:
-        raise ValueError(f"too many bins to encode as weight of evidence: {too_many}")
     weights: dict[str, list[tuple]] = {}
     for r in table.select("feature", "bin_kind", "bin_value", "bin_text", "woe").collect():
         weights.setdefault(r["feature"], []).append((r["bin_kind"], r["bin_value"], r["bin_text"], r["woe"]))

@@ -76,6 +76,24 @@ def bureau_balance_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.bureau_balance_features(_t(spark, data_dir, "bureau_balance"), period=2)
 
 
+def applicant_loan_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent delinquency of external loans, summed over each applicant's loans."""
+    return features.applicant_delinquency(_t(spark, data_dir, "application"), _t(spark, data_dir, "bureau"),
+                                          bureau_balance_levels(spark, data_dir))
+
+
+def history_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each category among an applicant's history rows, for all text columns."""
+    histories = {t: _t(spark, data_dir, t) for t in
+                 ("bureau", "previous_application", "credit_card_balance", "pos_cash_balance")}
+    return features.category_shares(_t(spark, data_dir, "application"), histories)
+
+
+def dominant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of all credit tables in which one value fills almost every row."""
+    return profiling.dominant_columns({t: _t(spark, data_dir, t) for t in CREDIT_TABLES}, 0.99)
+
+
 def previous_application_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.previous_application_features(_t(spark, data_dir, "previous_application"))
 
@@ -175,11 +193,11 @@ def applicant_crafted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(save_crafted_features(spark, data_dir))
 
 
-def feature_table(tables: dict[str, DataFrame], max_levels: int = 10000) -> DataFrame:
+def feature_table(tables: dict[str, DataFrame]) -> DataFrame:
     """The wide per-applicant table: encoded applicant columns, ratios and renewal
     timing, mean rollups of every history table, and the crafted features."""
     app = cleaning.clean_application(tables["application"])
-    encoded, _, _ = encoding.encode_table(app, max_levels)
+    encoded, _, _ = encoding.encode_table(app)
     renewal = features.application_renewal_features(app).drop("income_per_person")
     ratios = features.application_ratios(app)
     bureau = cleaning.clean_bureau(tables["bureau"])
@@ -208,8 +226,7 @@ def applicant_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(load_credit_tables(spark, data_dir))
 
 
-def preprocess_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      max_levels: int = 10000) -> DataFrame:
+def preprocess_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean and encode each credit table and save it as an all-numeric Parquet table.
 
     Returns one row per table: where it was written, its row count and its
@@ -219,7 +236,7 @@ def preprocess_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = []
     for name in CREDIT_TABLES:
         cleaned = cleaning.CLEANERS[name](_t(spark, data_dir, name))
-        encoded, _, _ = encoding.encode_table(cleaned, max_levels)
+        encoded, _, _ = encoding.encode_table(cleaned)
         path = f"{out_dir}/{name}"
         save_stage(encoded, path)
         rows.append((name, path, len(encoded.columns)))

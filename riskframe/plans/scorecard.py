@@ -14,6 +14,7 @@ from riskframe.operators.woe import WoeModel, fit_woe, information_value, top_bo
 from riskframe.plans.credit import save_crafted_features
 from riskframe.plans.modelling import with_split
 from riskframe.session import work_path
+from riskframe.sources.stages import save_stage
 from riskframe.sources.tables import KEY, LABEL, read_table
 
 
@@ -53,7 +54,8 @@ def drop_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     crafted, feats = _crafted_split(spark, data_dir)
-    report, _ = selection.select_features(_train(crafted), feats, LABEL, keep=(KEY, LABEL))
+    report, selected = selection.select_features(_train(crafted), feats, LABEL, keep=(KEY, LABEL))
+    save_stage(selected, work_path(spark, "selected_features"))
     return report
 
 
@@ -77,19 +79,25 @@ def chi_merge_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return chimerge.fit_chi_bins(_train(crafted), feats, LABEL, 0.05)
 
 
+def chi_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges of the merged bins, so that any value's bin can be told."""
+    crafted, feats = _crafted_split(spark, data_dir)
+    return chimerge.bin_edges(chimerge.fit_chi_bins(_train(crafted), feats, LABEL, 0.05))
+
+
 def apply_chi_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     crafted, feats = _crafted_split(spark, data_dir)
     cuts = chimerge.chi_cuts(chimerge.fit_chi_bins(_train(crafted), feats, LABEL, 0.05))
     return chimerge.apply_chi_bins(crafted, cuts, [KEY, LABEL, "split"])
 
 
-def forward_select(train: DataFrame, candidates: list[str], max_features: int = 8, tol: float = 1e-3,
+def forward_select(train: DataFrame, candidates: list[str], tol: float = 1e-3,
                    threads: int = 2) -> list[tuple[int, str, float]]:
     """Greedy forward selection by the training KS of a logistic model.
 
     Each step fits one logistic model per remaining candidate (concurrently,
     each a distributed job) and keeps the candidate with the highest KS; it
-    stops when the best gain is at most ``tol`` or ``max_features`` are chosen.
+    stops when the best gain is at most ``tol`` or no candidate is left.
     Returns (step, feature, ks) for the chosen features.
     """
     from concurrent.futures import ThreadPoolExecutor
@@ -105,10 +113,7 @@ def forward_select(train: DataFrame, candidates: list[str], max_features: int =
         scored = models.score_with(lr, models.assemble(train, feats), [LABEL])
         return feature, metrics.ks_statistic(scored, LABEL, "score").first()["ks"] or 0.0
 
-    while len(chosen) < max_features:
-        remaining = [c for c in candidates if c not in chosen]
-        if not remaining:
-            break
+    while remaining := [c for c in candidates if c not in chosen]:
         with ThreadPoolExecutor(max_workers=threads) as pool:
             results = list(pool.map(ks_with, remaining))
         feature, ks = max(results, key=lambda r: (r[1], -remaining.index(r[0])))
@@ -120,16 +125,16 @@ def forward_select(train: DataFrame, candidates: list[str], max_features: int =
     return path
 
 
-def forward_stepwise_selection(spark: SparkSession, data_dir: str, max_features: int = 8) -> DataFrame:
+def forward_stepwise_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     crafted, feats = _crafted_split(spark, data_dir)
     train = _train(crafted)
     model, _ = fit_woe(train, feats, LABEL)
     encoded = model.transform(train, feats).select(LABEL, *feats).checkpoint()
-    path = forward_select(encoded, feats, max_features=max_features)
+    path = forward_select(encoded, feats)
     return spark.createDataFrame(path, "step int, feature string, ks double")
 
 
-def scorecard_training(spark: SparkSession, data_dir: str, max_features: int = 8) -> DataFrame:
+def scorecard_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, select, ChiMerge-bin, WOE-encode the bins, choose features stepwise
     and fit the final logistic scorecard; report each chosen feature with its
     coefficient and the held-out KS and AUC."""
@@ -150,7 +155,7 @@ def scorecard_training(spark: SparkSession, data_dir: str, max_features: int = 8
     woe.save(spark, work_path(spark, "scorecard_woe"))
     train_w = woe.transform(train_bins, kept).checkpoint()
     test_w = woe.transform(test_bins, kept)
-    path = forward_select(train_w, kept, max_features=max_features)
+    path = forward_select(train_w, kept)
     chosen = [f for _, f, _ in path] or kept[:1]
     lr = models.logistic(train_w.count()).fit(models.assemble(train_w, chosen))
     lr.write().save(work_path(spark, "scorecard_model"))

@@ -25,7 +25,8 @@ def read_csv(spark: SparkSession, path: str, schema=None, na_values=()) -> DataF
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Headered CSV without an index; NULL (and NaN, turned NULL first) as an empty field."""
-    nan_as_null(df).write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    nan_as_null(df).write.mode(mode).option("header", True).option("escape", '"')\
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 
 
