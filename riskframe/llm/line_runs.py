@@ -109,7 +109,7 @@ def delete_copied_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     spark = docs.sparkSession
     path = work_path(spark, "copied-runs")
     copied_runs(docs, min_words).write.parquet(path)
-    runs = spark.read.parquet(path)  # read again, so that the planner knows its size when it picks the join
+    runs = spark.read.parquet(path).hint("merge")  # grows with the corpus, so it is never broadcast
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_hash"))
     joined = rows.join(runs, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_hash") == F.col("text_hash")), "left")
     text = F.col("row.text")
