@@ -62,11 +62,12 @@ def count_document_tokens(spark: SparkSession, folder: str, separator: int, widt
     last = F.col("first") + F.col("tokens") == F.col("all")
     open_end = last & (F.coalesce(F.array_max("ends"), F.col("begun") - 1) < F.col("all") - 1)
     closed = stitched.withColumn("ends", F.when(open_end, F.array_append("ends", F.col("all"))).otherwise(F.col("ends")))
-    starts = F.concat(F.array("begun"), F.transform("ends", lambda e: e + 1))
-    return (closed.select("path", "done", starts.alias("starts"), F.posexplode("ends").alias("k", "end"))
-            .withColumn("first_token", F.get("starts", F.col("k")))
+    # a document begins after the separator before it, the block's first one where the stitching says
+    documents = F.transform("ends", lambda end, k: F.struct(
+        F.when(k == 0, F.col("begun")).otherwise(F.get("ends", k - 1) + 1).alias("first_token"), end.alias("end")))
+    return (closed.select("path", "done", F.posexplode(documents).alias("k", "d"))
             .select(F.element_at(F.split("path", "/"), -1).alias("file"), (F.col("done") + F.col("k")).alias("document"),
-                    "first_token", (F.col("end") - F.col("first_token")).alias("n_tokens")))
+                    "d.first_token", (F.col("d.end") - F.col("d.first_token")).alias("n_tokens")))
 
 
 ship_to_workers(sys.modules[__name__])
