@@ -34,7 +34,7 @@ from xxhash import xxh64_intdigest
 from riskframe.session import ship_to_workers
 
 #: Documents in a block, and blocks for each share of the n-grams.
-BLOCK_ROWS = 4000
+BLOCK_ROWS = 3000
 BLOCKS_PER_SHARE = 2
 #: Weight of the empty context's distribution after a word.
 PRIOR = 50.0
