@@ -2,11 +2,14 @@
 
 Each stage gets the session, the documents that the stage before kept and the folder of
 tables, and returns a DataFrame.  All but the last return the columns of ``documents``.
+
+Stages that drop documents tell them apart by a hash of id, source and text, so a document
+without an id, or with one that another has too, gets its own verdict.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.host_rules import apply_host_rules
@@ -18,10 +21,14 @@ from riskframe.llm.subwords import encode_documents
 from riskframe.session import work_path
 
 
+def key() -> Column:
+    return F.xxhash64("doc_id", F.lit(0), "source", F.lit(0), "text")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    kept = apply_host_rules(docs, host="source").where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    kept = apply_host_rules(docs.withColumn("doc_id", key()), host="source").where("kept").select(F.col("doc_id").alias("key"))
+    return docs.withColumn("key", key()).join(kept, "key", "left_semi").select(docs.columns)
 
 
 def delete_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +37,11 @@ def delete_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
-    kept = near_duplicates(docs, words=4, max_bits=4).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of every group of near-duplicates: the one with the smallest key."""
+    groups = near_duplicates(docs.withColumn("doc_id", key()), words=4, max_bits=4)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    # rows repeated in full have one key; they meet on it in the join and are reduced there
+    return docs.withColumn("key", key()).join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ that start or end at its lines, so it is enough to look up one interval for each
 Lines that occur once cannot be part of a run and are left out from the start.
 
 A null text stays null.  A text whose lines are all deleted becomes empty; its row stays.
-Rows equal in ``doc_id`` and text are one document and treated alike.
+Rows equal in ``doc_id`` and text are one document and treated alike.  Documents without an
+id come before all others.
 """
 
 from __future__ import annotations
@@ -24,13 +25,15 @@ from riskframe.session import work_path
 
 #: What makes a document: its id and a hash of its text.
 DOC = ["id", "text_hash"]
+#: Smallest long number, in place of a missing id.
+NO_ID = -(1 << 63)
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines that occur more than once: document, ``at`` (their number), ``line`` (their hash),
     ``words`` and ``stretch`` (neighbouring ones share it)."""
-    text = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"),
+    text = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash"),
                        F.posexplode(F.split("text", "\n")).alias("at", "content"))
     lines = text.select(*DOC, "at", F.xxhash64("content").alias("line"), F.regexp_count("content", F.lit(WORD)).cast("long").alias("words"))
     often = lines.groupBy("line").agg(F.count("*").alias("times")).where("times > 1").select("line")
@@ -110,8 +113,8 @@ def delete_copied_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     path = work_path(spark, "copied-runs")
     copied_runs(docs, min_words).write.parquet(path)
     runs = spark.read.parquet(path).hint("merge")  # grows with the corpus, so it is never broadcast
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_hash"))
-    joined = rows.join(runs, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_hash") == F.col("text_hash")), "left")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(NO_ID)).alias("row_id"), F.xxhash64("text").alias("row_hash"))
+    joined = rows.join(runs, (F.col("row_id") == F.col("id")) & (F.col("row_hash") == F.col("text_hash")), "left")
     text = F.col("row.text")
     kept = F.filter(F.split(text, "\n"), lambda _, at: ~F.exists("runs", lambda r: at.between(r["start"], r["end"])))
     cleaned = F.when(F.col("runs").isNull(), text).otherwise(F.array_join(kept, "\n"))

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from riskframe.llm import queries
+from riskframe.llm.line_runs import delete_copied_runs
 
 ONE_ROW_EACH = [queries.fingerprint_document_versions, queries.judge_document_quality, queries.group_near_duplicates,
                 queries.delete_copied_line_runs, queries.score_document_texts]
@@ -28,3 +29,23 @@ def test_pipeline_stages_keep_the_columns(spark, sf_dir):
         docs = stage(spark, docs, sf_dir).checkpoint()
         assert docs.columns == raw.columns and docs.count() > 0
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf_dir).count() >= docs.count()
+
+
+def test_pipeline_tells_documents_without_or_with_shared_ids_apart(spark, frame):
+    # texts made up for the test: different words for each, long enough for the quality rules
+    good = [" ".join(f"w{i}x{j}" for j in range(80)) for i in range(4)]
+    rows = [(None, good[0], "a", 1), (None, good[1], "a", 1), (7, good[2], "a", 1), (7, "short", "a", 1),
+            (8, good[3], "a", 1), (8, good[3], "a", 1), (None, good[3], "a", 1)]
+    docs = frame(rows, "doc_id long, text string, source string, n_chars long")
+    stages = dict(corpus_pipeline.STAGES)
+    kept = stages["quality rules"](spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted([*good, good[3], good[3]])
+    single = stages["near-duplicates"](spark, kept, "")
+    assert sorted(r["text"] for r in single.collect()) == sorted(good)
+
+
+def test_line_runs_of_documents_without_an_id(spark, frame):
+    passage = "\n".join(" ".join(f"v{i}x{j}" for j in range(10)) for i in range(7))
+    docs = frame([(None, passage + "\nfirst"), (3, passage + "\nsecond")], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in delete_copied_runs(docs).collect()}
+    assert found == {None: passage + "\nfirst", 3: "second"}
