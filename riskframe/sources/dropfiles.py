@@ -15,6 +15,8 @@ line and large files split across tasks.  A line's place in its file is
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,76 +130,121 @@ def reload_day(spark: SparkSession, day_folder: str | list[str], table_path: str
 
 UPSERT_KEY = ("order_id", "time")
 UPSERT_COLUMNS = ("order_id", "time", "info", "stationName", "type", "file_name")
+ROW_SCHEMA = "order_id string, time timestamp_ntz, info string, stationName string, type string, file_name string"
+REJECT_SCHEMA = "order_id string, time string, info string, stationName string, type string, file_name string, load_date date"
+SNAPSHOT_SCHEMA = "kind string, part string, folder string"
 
 
-def latest_per_key(rows: DataFrame, order: Column) -> DataFrame:
-    """One row per (order_id, time): the values of the row with the greatest ``order``.
+def latest_per_key(rows: DataFrame, order: Column, key: tuple[str, ...] = UPSERT_KEY) -> DataFrame:
+    """One row per key: the values of the row with the greatest ``order``.
 
     A grouped ``max_by``: partial aggregation before the shuffle, so a hot key
     costs one small state per task rather than a sorted partition.
     """
-    payload = F.struct(*[F.col(c) for c in ("info", "stationName", "type", "file_name")])
-    best = rows.groupBy(*UPSERT_KEY).agg(F.max_by(payload, order).alias("_v"))
-    return best.select(*UPSERT_KEY, "_v.info", "_v.stationName", "_v.type", "_v.file_name")
+    values = [c for c in UPSERT_COLUMNS if c not in key]
+    best = rows.groupBy(*key).agg(F.max_by(F.struct(*values), order).alias("_v"))
+    return best.select(*[F.col(c) if c in key else F.col(f"_v.{c}") for c in UPSERT_COLUMNS])
+
+
+def _list(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none when it does not exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def snapshots(spark: SparkSession, table_path: str) -> list[str]:
-    """Committed snapshot folders of an upsert table, oldest first."""
-    fs, p = _fs(spark, table_path)
-    if not fs.exists(p):
-        return []
-    names = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("snapshot_") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            names.append(name)
-    return [f"{table_path.rstrip('/')}/{n}" for n in sorted(names)]
+    """Committed snapshots of an upsert table, oldest first."""
+    base = table_path.rstrip("/")
+    return [f"{base}/{n}" for n in _list(spark, base) if n.startswith("snapshot_") and _exists(spark, f"{base}/{n}/_SUCCESS")]
+
+
+def snapshot_parts(spark: SparkSession, table_path: str) -> dict[tuple[str, str], str]:
+    """The folder of every part of the latest snapshot, by kind (rows or rejects) and part."""
+    committed = snapshots(spark, table_path)
+    if not committed:
+        return {}
+    return {(r["kind"], r["part"]): r["folder"] for r in spark.read.schema(SNAPSHOT_SCHEMA).json(committed[-1]).collect()}
+
+
+def _read_parts(spark: SparkSession, table_path: str, folders: list[str], schema: str) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table_path.rstrip('/')}/{f}" for f in folders])
+
+
+def _write_parts(spark: SparkSession, rows: DataFrame, table_path: str, kind: str) -> dict[tuple[str, str], str]:
+    """Write rows into a new folder, split by their ``part``."""
+    folder = f"{kind}/{uuid.uuid4().hex}"
+    # rebalancing gives a part few files, and a large part more than one task
+    rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{table_path.rstrip('/')}/{folder}")
+    return {(kind, n.removeprefix("part=")): f"{folder}/{n}" for n in _list(spark, f"{table_path.rstrip('/')}/{folder}")}
 
 
 def current_snapshot(spark: SparkSession, table_path: str) -> DataFrame | None:
-    snaps = snapshots(spark, table_path)
-    return spark.read.parquet(snaps[-1]) if snaps else None
+    """The upsert table as of its latest snapshot."""
+    if not snapshots(spark, table_path):
+        return None
+    return _read_parts(spark, table_path, [f for (kind, _), f in snapshot_parts(spark, table_path).items() if kind == "rows"], ROW_SCHEMA)
 
 
-def upsert_lines(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
+def current_rejects(spark: SparkSession, table_path: str) -> DataFrame:
+    """Lines whose time did not parse when their file was last loaded."""
+    return _read_parts(spark, table_path, [f for (kind, _), f in snapshot_parts(spark, table_path).items() if kind == "rejects"],
+                       REJECT_SCHEMA)
+
+
+def upsert_lines(spark: SparkSession, lines: DataFrame, table_path: str, key: tuple[str, ...] = UPSERT_KEY) -> DataFrame:
     """Merge a batch of drop lines into the upsert table as a new snapshot.
 
-    Lines whose time does not parse go to ``<table>/rejects`` with their file
-    name.  Within the batch the later line wins (greater file name, then later
-    line); against the current snapshot, the batch wins unless the snapshot's
-    row comes from a later file.  The new snapshot is written next to the old
-    one, never over the table being read, so a rerun is idempotent and a crash
-    leaves the previous snapshot intact.
+    The table is split by scan date when the time is part of the key, and only
+    the dates in the batch are written; a snapshot is a list of the folders that
+    hold its dates.  Without the time in the key the table is one part.
+
+    Within the batch the later line wins (greater file name, then later line);
+    against the current snapshot, the batch wins unless the snapshot's row comes
+    from a later file.  Lines whose time does not parse are kept apart, by load
+    date; loading a file again replaces its rejects.  Nothing is written over
+    the folders being read, so a rerun is idempotent and a crash leaves the
+    previous snapshot intact.
     """
-    lines = lines.persist()
-    good = lines.where(parse_time("time").isNotNull())
-    rejects = lines.where(parse_time("time").isNull()).select(*SCAN_FIELDS, "file_name", "load_date")
-    rejects.write.mode("append").parquet(f"{table_path.rstrip('/')}/rejects")
-    batch = good.select("order_id", parse_time("time").alias("time"), "info", "stationName", "type", "file_name",
-                        F.lit(1).alias("_src"), F.col("block_start"), F.col("line_seq"))
-    old = current_snapshot(spark, table_path)
-    if old is not None:
-        batch = batch.unionByName(old.select(*UPSERT_COLUMNS, F.lit(0).alias("_src"),
-                                             F.lit(None).cast("bigint").alias("block_start"),
-                                             F.lit(None).cast("bigint").alias("line_seq")))
-    merged = latest_per_key(batch, F.struct("file_name", "_src", "block_start", "line_seq"))
-    n = len(snapshots(spark, table_path)) + 1
-    target = f"{table_path.rstrip('/')}/snapshot_{n:06d}"
-    merged.write.mode("errorifexists").parquet(target)
+    part = F.to_date("time").cast("string") if "time" in key else F.lit("all")
+    reject_part = F.coalesce(F.col("load_date").cast("string"), F.lit("none")).alias("part")
+    lines = lines.withColumn("parsed", parse_time("time")).persist()
+    batch = lines.where("parsed is not null").select(
+        "order_id", F.col("parsed").alias("time"), "info", "stationName", "type", "file_name",
+        F.lit(1).alias("_src"), "block_start", "line_seq")
+    rejects = lines.where("parsed is null").select(*SCAN_FIELDS, "file_name", "load_date")
+    known = snapshot_parts(spark, table_path)
+    replaced = set()
+    if known:
+        # as many values as there are days in the batch
+        replaced = ({("rows", r[0]) for r in batch.select(part).distinct().collect()}
+                    | {("rejects", r[0]) for r in lines.select(reject_part).distinct().collect()})
+        old = {kind: [f for p, f in known.items() if p in replaced and p[0] == kind] for kind in ("rows", "rejects")}
+        batch = batch.unionByName(_read_parts(spark, table_path, old["rows"], ROW_SCHEMA).withColumn("_src", F.lit(0)),
+                                  allowMissingColumns=True)
+        rejects = rejects.unionByName(_read_parts(spark, table_path, old["rejects"], REJECT_SCHEMA)
+                                      .join(lines.select("file_name").distinct(), "file_name", "left_anti"))
+    merged = latest_per_key(batch, F.struct("file_name", "_src", "block_start", "line_seq"), key)
+    parts = {p: f for p, f in known.items() if p not in replaced}
+    parts |= _write_parts(spark, merged.withColumn("part", part), table_path, "rows")
+    parts |= _write_parts(spark, rejects.select("*", reject_part), table_path, "rejects")
     lines.unpersist()
-    return spark.read.parquet(target).select(*UPSERT_COLUMNS)
+    numbers = [int(n.removeprefix("snapshot_")) for n in _list(spark, table_path) if n.startswith("snapshot_")]
+    spark.createDataFrame([(*p, f) for p, f in parts.items()], SNAPSHOT_SCHEMA).coalesce(1).write.json(
+        f"{table_path.rstrip('/')}/snapshot_{max(numbers, default=0) + 1:06d}")
+    return current_snapshot(spark, table_path)
 
 
-def upsert_folder(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
-    """Upsert every drop file of a folder into the table keyed by (order_id, time)."""
-    return upsert_lines(spark, read_drop_lines(spark, folder), table_path)
+def upsert_folder(spark: SparkSession, folder: str, table_path: str, key: tuple[str, ...] = UPSERT_KEY) -> DataFrame:
+    """Upsert every drop file of a folder into the table with the given key."""
+    return upsert_lines(spark, read_drop_lines(spark, folder), table_path, key)
 
 
 def latest_scan_per_parcel(upserted: DataFrame) -> DataFrame:

@@ -63,6 +63,7 @@ def test_upsert_later_line_wins_and_rerun_is_idempotent(spark, drop_folder):
     second = {(r["order_id"], str(r["time"])): tuple(r) for r in dropfiles.upsert_folder(spark, drop_folder, table).collect()}
     assert second == {k: tuple(v) for k, v in first.items()}
     assert len(dropfiles.snapshots(spark, table)) == 2
+    assert [r["order_id"] for r in dropfiles.current_rejects(spark, table).collect()] == ["AB0000000000004"]
 
 
 def test_isolated_load_rejects_whole_files(spark, drop_folder):
@@ -113,3 +114,35 @@ def test_upsert_in_batches_equals_one_load(spark, drop_folder):
     whole = sorted(map(tuple, dropfiles.upsert_folder(spark, drop_folder, tempfile.mkdtemp() + "/w").collect()),
                    key=str)
     assert batched == whole
+
+
+def _drop(folder, name, lines):
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\r\n".join([HEADER] + lines))
+
+
+def test_upsert_writes_only_the_dates_of_the_batch(spark, drop_folder):
+    table = tempfile.mkdtemp(prefix="t-") + "/dated"
+    dropfiles.upsert_folder(spark, drop_folder, table)
+    before = dropfiles.snapshot_parts(spark, table)
+    later = tempfile.mkdtemp(prefix="later-")
+    # the second day's files again: a time is mended, and one scan of that day is new
+    _drop(later, "scan_20240302_0_p000.csv", ["AB0000000000004,2024-03-02 03:00:00,mended,S3,"])
+    rows = dropfiles.upsert_folder(spark, later, table)
+    after = dropfiles.snapshot_parts(spark, table)
+    assert after["rows", "2024-03-01"] == before["rows", "2024-03-01"]
+    assert after["rows", "2024-03-02"] != before["rows", "2024-03-02"]
+    assert rows.count() == 7 and dropfiles.current_rejects(spark, table).count() == 0
+
+
+def test_upsert_by_another_key(spark, drop_folder):
+    rows = dropfiles.upsert_folder(spark, drop_folder, tempfile.mkdtemp(prefix="t-") + "/parcels", key=("order_id",))
+    latest = {r["order_id"]: r["info"] for r in rows.collect()}
+    assert len(latest) == 5 and latest["AB0000000000001"] == "corrected"
+
+
+def test_unquoted_dialect_keeps_quotes_as_text(spark):
+    folder = tempfile.mkdtemp(prefix="plain-")
+    _drop(folder, "scan_20240301_0_p000.csv", ['AB1,2024-03-01 10:00:00,"said,S1,x'])
+    row = dropfiles.read_drop_lines(spark, folder, quoted=False).first()
+    assert (row["info"], row["stationName"], row["type"]) == ('"said', "S1", "x")
