@@ -18,5 +18,5 @@ def mean_rollup(df: DataFrame, prefix: str, count_col: str, key: str = KEY, excl
     """
     skip = {key, *exclude}
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in skip]
-    aggs = [F.avg(F.col(c).cast("double")).alias(prefix + c) for c in cols if prefix + c != count_col]
+    aggs = [F.avg(F.col(f"`{c.replace('`', '``')}`").cast("double")).alias(prefix + c) for c in cols if prefix + c != count_col]
     return df.groupBy(key).agg(*aggs, F.count(F.lit(1)).cast("bigint").alias(count_col))

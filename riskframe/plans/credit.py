@@ -193,9 +193,17 @@ def applicant_crafted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(save_crafted_features(spark, data_dir))
 
 
+def encoded_history(df: DataFrame) -> DataFrame:
+    return encoding.encode_table(df)[0]
+
+
 def feature_table(tables: dict[str, DataFrame]) -> DataFrame:
     """The wide per-applicant table: encoded applicant columns, ratios and renewal
-    timing, mean rollups of every history table, and the crafted features."""
+    timing, mean rollups of every history table, and the crafted features.
+
+    Histories are encoded before they are rolled up, so the mean of a category's
+    indicator is its share among the applicant's rows.
+    """
     app = cleaning.clean_application(tables["application"])
     encoded, _, _ = encoding.encode_table(app)
     renewal = features.application_renewal_features(app).drop("income_per_person")
@@ -207,13 +215,13 @@ def feature_table(tables: dict[str, DataFrame]) -> DataFrame:
     blocks = [
         ratios,
         renewal,
-        rollups.mean_rollup(bureau, "b_", "b_buro_count").join(
+        rollups.mean_rollup(encoded_history(bureau), "b_", "b_buro_count").join(
             features.bureau_features(tables["bureau"], 30).select(KEY, "last_30_CNT_CREDIT_PROLONG_sum"), KEY, "full"),
-        rollups.mean_rollup(cards, "cc_bal_", "cc_bal_SK_ID_PREV").join(features.credit_card_features(cards), KEY, "full"),
-        rollups.mean_rollup(tables["pos_cash_balance"], "pos_", "pos_SK_ID_PREV").join(
+        rollups.mean_rollup(encoded_history(cards), "cc_bal_", "cc_bal_SK_ID_PREV").join(features.credit_card_features(cards), KEY, "full"),
+        rollups.mean_rollup(encoded_history(tables["pos_cash_balance"]), "pos_", "pos_SK_ID_PREV").join(
             features.pos_cash_features(tables["pos_cash_balance"], 12), KEY, "full"),
         rollups.mean_rollup(inst, "i_", "i_SK_ID_PREV").join(features.installment_features(inst, 30), KEY, "full"),
-        rollups.mean_rollup(prev, "p_", "p_SK_ID_PREV").join(features.previous_application_features(prev)
+        rollups.mean_rollup(encoded_history(prev), "p_", "p_SK_ID_PREV").join(features.previous_application_features(prev)
                                                              .drop("previous_application_channel_type"), KEY, "full"),
     ]
     out = encoded

@@ -12,6 +12,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.classification import (GBTClassificationModel, LogisticRegressionModel,
+                                       RandomForestClassificationModel)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,41 +55,80 @@ def model_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str
     return frame, app_num + crafted_cols
 
 
+@dataclass
+class CreditModel:
+    """A fitted classifier with the encoding it was fitted on; scores applicants as they are."""
+
+    learner: str
+    features: list[str]
+    woe: WoeModel
+    classifier: object
+
+    def score(self, applicants: DataFrame) -> DataFrame:
+        """Score and prediction of every applicant, with its id and, where known, its label."""
+        return self.score_encoded(self.woe.transform(applicants, self.features))
+
+    def score_encoded(self, encoded: DataFrame) -> DataFrame:
+        keys = [c for c in (KEY, LABEL) if c in encoded.columns]
+        if isinstance(self.classifier, models.AdaBoostModel):
+            return self.classifier.score(encoded, keys)
+        return models.score_with(self.classifier, models.assemble(encoded, self.features), keys)
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write encoding, feature order and classifier into one folder."""
+        self.woe.save(spark, f"{path}/encoding")
+        about = [(self.learner, self.features)]
+        spark.createDataFrame(about, "learner string, features array<string>").coalesce(1).write.json(f"{path}/about")
+        if isinstance(self.classifier, models.AdaBoostModel):
+            self.classifier.save(spark, f"{path}/classifier")
+        else:
+            self.classifier.write().save(f"{path}/classifier")
+        return path
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> CreditModel:
+        about = spark.read.schema("learner string, features array<string>").json(f"{path}/about").first()
+        if about["learner"] == "adaboost":
+            classifier = models.AdaBoostModel.load(spark, f"{path}/classifier")
+        else:
+            kind = {"logistic": LogisticRegressionModel, "random_forest": RandomForestClassificationModel,
+                    "extra_trees": RandomForestClassificationModel}.get(about["learner"], GBTClassificationModel)
+            classifier = kind.load(f"{path}/classifier")
+        return CreditModel(about["learner"], list(about["features"]), WoeModel.load(spark, f"{path}/encoding"), classifier)
+
+
 @dataclass
 class Prepared:
+    raw: DataFrame
     train: DataFrame
     test: DataFrame
     features: list[str]
     woe: WoeModel
-    woe_path: str
 
 
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
-    """Split, fit WOE on train, persist the encoder, and encode both sides (cached)."""
-    frame, feats = model_input(spark, data_dir)
-    frame = frame.persist()
+    """Split, fit WOE on train, and encode both sides."""
+    return encode_split(*model_input(spark, data_dir))
+
+
+def encode_split(frame: DataFrame, feats: list[str]) -> Prepared:
+    """Fit WOE on the train rows of a split table and encode all its rows."""
+    # checkpoint(): the fits below read a short, reliable lineage instead of the whole feature plan
+    frame = frame.checkpoint()
     train_raw = frame.where(F.col("split") == "train")
     woe, _ = fit_woe(train_raw, feats, LABEL)
-    woe_path = woe.save(spark, work_path(spark, "woe_encoder"))
-    woe = WoeModel.load(spark, woe_path)
     rows = frame.count()
     parts = max(1, -(-rows // ROWS_PER_PARTITION))
-    # checkpoint(): the fits below read a short, reliable lineage instead of the whole feature plan
     encoded = woe.transform(frame, feats).repartition(parts, KEY).checkpoint()
-    frame.unpersist()
-    return Prepared(encoded.where(F.col("split") == "train"), encoded.where(F.col("split") == "test"),
-                    feats, woe, woe_path)
+    return Prepared(frame, encoded.where(F.col("split") == "train"), encoded.where(F.col("split") == "test"),
+                    feats, woe)
 
 
-def _scores(model, df: DataFrame, feats: list[str]) -> DataFrame:
-    return models.score_with(model, models.assemble(df, feats), [KEY, LABEL])
-
-
-def fit_learner(name: str, train: DataFrame, feats: list[str], rows: int | None = None, seed: int = SEED):
-    """Fit one named learner; returns a function scoring a DataFrame to (key, label, score, prediction)."""
+def fit_learner(name: str, train: DataFrame, feats: list[str], woe: WoeModel, rows: int | None = None,
+                seed: int = SEED) -> CreditModel:
+    """Fit one named learner on encoded training rows."""
     if name == "adaboost":
-        ada = models.fit_adaboost(train, feats, LABEL, rounds=50)
-        return lambda df: ada.score(df, [KEY, LABEL]), ada
+        return CreditModel(name, feats, woe, models.fit_adaboost(train, feats, LABEL, rounds=50))
     if name == "random_forest":
         est = models.random_forest(seed=seed)
     elif name == "extra_trees":
@@ -100,20 +141,15 @@ def fit_learner(name: str, train: DataFrame, feats: list[str], rows: int | None
         est = models.gbt(max_iter=100, max_depth=3, step=0.1, seed=seed)
     else:
         raise ValueError(name)
-    fitted = est.fit(models.assemble(train, feats))
-    return (lambda df: _scores(fitted, df, feats)), fitted
+    return CreditModel(name, feats, woe, est.fit(models.assemble(train, feats)))
 
 
-def _single_model(spark: SparkSession, data_dir: str, name: str, save: bool = True) -> DataFrame:
+def _single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Fit a learner, save it with its encoding, and score the test applicants."""
     p = prepare(spark, data_dir)
-    scorer, fitted = fit_learner(name, p.train, p.features)
-    if save:
-        path = work_path(spark, f"model_{name}")
-        if isinstance(fitted, models.AdaBoostModel):
-            fitted.save(spark, path)
-        else:
-            fitted.write().save(path)
-    return scorer(p.test)
+    model = fit_learner(name, p.train, p.features, p.woe)
+    model.save(spark, work_path(spark, f"model_{name}"))
+    return model.score_encoded(p.test)
 
 
 def gbt_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,10 +185,10 @@ def evaluate_scores(scores: DataFrame) -> DataFrame:
 def model_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the default GBT, write its test scores as a typed table, report held-out metrics."""
     p = prepare(spark, data_dir)
-    scorer, fitted = fit_learner("gbt_default", p.train, p.features)
-    fitted.write().save(work_path(spark, "model_gbt_default"))
+    model = fit_learner("gbt_default", p.train, p.features, p.woe)
+    model.save(spark, work_path(spark, "model_gbt_default"))
     path = work_path(spark, "test_scores")
-    scorer(p.test).write.parquet(path)
+    model.score_encoded(p.test).write.parquet(path)
     return evaluate_scores(spark.read.parquet(path))
 
 
@@ -179,24 +215,30 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_fold(p: Prepared, learners=LEARNERS, k: int = 5, threads: int = 2) -> tuple[DataFrame, dict]:
     """Held-out scores for train rows and fold-averaged scores for test rows, per learner.
 
-    Returns (scores, fitted) where scores is ``(SK_ID_CURR, split, learner, score)``;
-    fits run concurrently from driver threads, each a distributed job.
+    Returns (scores, fitted) where scores is ``(SK_ID_CURR, split, learner, score)``.
+    Each fold has an encoding of its own, fitted without the fold's rows.  Fits run
+    concurrently from driver threads, each a distributed job.
     """
     spark = p.train.sparkSession
-    folds = assign_folds(p.train).select(KEY, "fold")
-    train = p.train.join(folds, KEY).checkpoint()
-    rows_per_fold = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    folds = assign_folds(p.train, k).select(KEY, "fold")
+    raw = p.raw.join(folds, KEY, "left").checkpoint()  # test rows have no fold
+    rows_per_fold = {r["fold"]: r["n"] for r in folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    encoded = {}
+    for f in range(1, k + 1):
+        woe, _ = fit_woe(raw.where(F.col("fold") != f), p.features, LABEL)
+        encoded[f] = woe, woe.transform(raw, p.features).checkpoint()
     jobs = [(name, f) for name in learners for f in range(1, k + 1)]
 
     def run(job):
         name, f = job
+        woe, rows = encoded[f]
         fit_rows = sum(n for g, n in rows_per_fold.items() if g != f)
-        scorer, fitted = fit_learner(name, train.where(F.col("fold") != f), p.features, rows=fit_rows)
-        held = scorer(train.where(F.col("fold") == f)).select(KEY, F.lit("train").alias("split"),
-                                                               F.lit(name).alias("learner"), "score")
-        test = scorer(p.test).select(KEY, F.lit("test").alias("split"), F.lit(name).alias("learner"),
-                                     "score", F.lit(f).alias("fold"))
-        return job, held, test, fitted
+        model = fit_learner(name, rows.where(F.col("fold") != f), p.features, woe, rows=fit_rows)
+        held = model.score_encoded(rows.where(F.col("fold") == f)).select(
+            KEY, F.lit("train").alias("split"), F.lit(name).alias("learner"), "score")
+        test = model.score_encoded(rows.where(F.col("split") == "test")).select(
+            KEY, F.lit("test").alias("split"), F.lit(name).alias("learner"), "score", F.lit(f).alias("fold"))
+        return job, held, test, model
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
         results = list(pool.map(run, jobs))
@@ -248,17 +290,14 @@ def stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_path(spark, "stack")
     meta.write().save(f"{base}/meta")
     for (name, f), model in fitted.items():
-        if isinstance(model, models.AdaBoostModel):
-            model.save(spark, f"{base}/folds/{name}_{f}")
-        else:
-            model.write().save(f"{base}/folds/{name}_{f}")
+        model.save(spark, f"{base}/folds/{name}_{f}")
     return models.score_with(meta, models.assemble(wide.where(F.col("split") == "test"), list(LEARNERS)), [KEY, LABEL])
 
 
 def _gbt_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepare(spark, data_dir)
-    _, fitted = fit_learner("gbt_default", p.train, p.features)
-    trees = explain.gbt_trees(spark, fitted, work_path(spark, "model_gbt_default"))
+    model = fit_learner("gbt_default", p.train, p.features, p.woe)
+    trees = explain.gbt_trees(spark, model.classifier, work_path(spark, "model_gbt_default"))
     return explain.shap_values(p.train, trees, p.features, KEY)
 
 

@@ -6,10 +6,11 @@ import random
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import explain, metrics, models
-from riskframe.plans.modelling import assign_folds
+from riskframe.plans.modelling import CreditModel, assign_folds, encode_split, fit_learner, out_of_fold, with_split
 
 
 def planted(spark, n=400, seed=1):
@@ -88,3 +89,28 @@ def test_adaboost_save_and_load_score_the_same(spark):
     first = sorted(map(tuple, ada.score(df, ["SK_ID_CURR"]).collect()))
     second = sorted(map(tuple, again.score(df, ["SK_ID_CURR"]).collect()))
     assert first == second
+
+
+@pytest.fixture(scope="module")
+def prepared(spark):
+    return encode_split(with_split(planted(spark, n=600, seed=5)), ["a", "b", "c"])
+
+
+@pytest.mark.parametrize("learner", ["gbt_default", "logistic", "random_forest"])
+def test_saved_model_scores_unencoded_applicants_the_same(spark, prepared, learner):
+    model = fit_learner(learner, prepared.train, prepared.features, prepared.woe)
+    again = CreditModel.load(spark, model.save(spark, tempfile.mkdtemp(prefix="model-") + "/m"))
+    applicants = prepared.raw.where("split = 'test'").drop("TARGET", "split", "u")
+    first = {r["SK_ID_CURR"]: r["score"] for r in model.score_encoded(prepared.test).collect()}
+    second = {r["SK_ID_CURR"]: r["score"] for r in again.score(applicants).collect()}
+    assert first == pytest.approx(second) and len(first) == prepared.test.count() > 100
+    assert metrics.auc(model.score_encoded(prepared.test), "TARGET", "score").first()["auc"] > 0.8
+
+
+def test_out_of_fold_scores_every_applicant_once(spark, prepared):
+    scores, fitted = out_of_fold(prepared, learners=("logistic",), k=3)
+    rows = scores.collect()
+    split = {r["SK_ID_CURR"]: r["split"] for r in prepared.raw.collect()}
+    assert {r["SK_ID_CURR"]: r["split"] for r in rows} == split and len(rows) == 600
+    # each fold's encoding has its own weights, as it has not seen the fold's labels
+    assert len({str(model.woe.weights) for model in fitted.values()}) == 3

@@ -1,6 +1,8 @@
 """Plan properties: results do not depend on partitioning; no row-at-a-time Python in the plans."""
 
 
+import math
+
 import pytest
 
 from riskframe.operators import features
@@ -52,3 +54,15 @@ def test_no_window_keyed_by_applicant(spark, sf_dir):
     assert windows, "expected the ordered balance difference to use windows"
     for partition_spec in windows:
         assert not re.search(r"\bSK_ID_CURR#", partition_spec), partition_spec
+
+
+def test_feature_table_holds_category_shares(spark, sf_dir):
+    table = credit.applicant_feature_table(spark, sf_dir)
+    shares = credit.history_shares(spark, sf_dir).where(
+        "table_name = 'bureau' and column_name = 'CREDIT_TYPE' and category is not null").collect()
+    columns = {f"b_CREDIT_TYPE_{r['category']}" for r in shares}
+    assert len(columns) > 2 and columns <= set(table.columns)
+    rows = {r["SK_ID_CURR"]: r for r in table.select("SK_ID_CURR", *[f"`{c}`" for c in columns]).collect()}
+    assert len(rows) == table.count()
+    for r in shares:
+        assert math.isclose(rows[r["SK_ID_CURR"]][f"b_CREDIT_TYPE_{r['category']}"], r["share"])
