@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, source: str = "source", weights: Mapping[str, f
     repetition_rates(docs, source, F.coalesce(F.expr(size), F.lit(0)), weights, temperature).write.parquet(path)
     rates = spark.read.parquet(path)  # read again, so that the planner knows its size when it picks the join
     rows = docs.select(F.struct("*").alias("row"), F.col(f"`{source}`").alias("row_source"),
-                       F.col("doc_id").alias("id"), F.xxhash64("doc_id", "text").alias("identity"))
+                       F.xxhash64("doc_id", "text").alias("identity"))
     drawn = (rows.join(rates, F.col("row_source").eqNullSafe(F.col("mixed_source")))
              .withColumn("part", F.explode(F.sequence(F.lit(1).cast("long"), F.col("parts"))))
              .withColumn("chance", uniform(seed, F.col("identity"), F.col("part"))))
@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, source: str = "source", weights: Mapping[str, f
               .where("times > 0").withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("times"))))
               # copies are numbered across the parts in turn
               .withColumn("number", (F.col("turn") - 1) * F.col("parts") + F.col("part")))
-    place = F.xxhash64(F.lit(seed + 1), F.col("id"), F.col("number"))
+    place = F.xxhash64(F.lit(seed + 1), F.col("identity"), F.col("number"))
     kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c != "copy"]
     return (copies.select("row", "number", place.alias("place")).repartition("place").sortWithinPartitions("place")
             .select(*kept, F.col("number").alias("copy")))

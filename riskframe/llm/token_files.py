@@ -3,8 +3,9 @@
 A file is one run of fixed-width little-endian token ids in which a separator id ends every
 document.  Files are cut into blocks of equal size, read by different tasks.  Each block
 looks for separators in all its ids at once.  A document that crosses blocks is put together
-afterwards: a running maximum over a file's blocks gives the last separator before each one,
-which is where the block's first document began.
+afterwards: a prefix scan over one small row for each block gives the last separator before
+it, which is where the block's first document began, and the number of documents before it.
+The separators themselves are written once and never gathered by file.
 
 Tokens after a file's last separator are a document too.  Separators in a row stand for
 empty documents.  Empty files hold no documents.
@@ -21,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.session import ship_to_workers
+from riskframe.session import ship_to_workers, work_path
 
 
 def file_blocks(spark: SparkSession, folder: str, width: int, block_tokens: int) -> DataFrame:
@@ -54,10 +55,14 @@ def count_document_tokens(spark: SparkSession, folder: str, separator: int, widt
     (without the separator) of every document in the files of ``folder``."""
     blocks = file_blocks(spark, folder, width, block_tokens)
     blocks = blocks.repartition(spark.sparkContext.defaultParallelism * 4, "path", "block")
-    found = find_separators(blocks, separator, width)
+    found_path = work_path(spark, "separators")
+    find_separators(blocks, separator, width).write.parquet(found_path)
+    found = spark.read.parquet(found_path)
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = (found.withColumn("begun", F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1)) + 1)
-                .withColumn("done", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0))))
+    scanned = (found.select("path", "block", F.array_max("ends").alias("latest"), F.size("ends").alias("n"))
+               .select("path", "block", (F.coalesce(F.max("latest").over(before), F.lit(-1)) + 1).alias("begun"),
+                       F.coalesce(F.sum("n").over(before), F.lit(0)).alias("done")))
+    stitched = found.join(scanned, ["path", "block"])
     # the file's end closes its last document, unless a separator has just done so
     last = F.col("first") + F.col("tokens") == F.col("all")
     open_end = last & (F.coalesce(F.array_max("ends"), F.col("begun") - 1) < F.col("all") - 1)
