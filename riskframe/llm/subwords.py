@@ -66,6 +66,8 @@ class Vocabulary:
         self.parts = {piece: self.last_merge(piece) for piece in self.ids if len(piece) > 1}
         self.ids = {piece: i for piece, i in self.ids.items() if len(piece) == 1 or self.parts[piece]}
         self.same = {piece: piece for piece in self.ids}
+        self.packed = {piece: i.to_bytes(4, sys.byteorder) for piece, i in self.ids.items()}
+        self.packed_bytes = [i.to_bytes(4, sys.byteorder) for i in self.bytes]
 
     def encoder(self) -> Encoder:
         """One encoder for all tasks of a worker, so that words met before stay known."""
@@ -85,7 +87,10 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes words, and the ends of words at cuts, remembering what it has seen."""
+    """Encodes words, and the ends of words at cuts, remembering what it has seen.
+
+    Ids are kept as four-byte numbers in a row, which are small and quick to join.
+    """
 
     #: Words remembered before starting afresh, to bound memory.
     MOST_WORDS = 400_000
@@ -96,7 +101,7 @@ class Encoder:
         self.v = vocabulary
         self.agreed: dict[tuple[str, str], bool] = {}
         self.tails: dict[str, str] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
 
     def agree(self, left: str, right: str) -> bool:
         """Whether two pieces next to each other are the encoding of their text.
@@ -151,38 +156,37 @@ class Encoder:
 
     def tail(self, text: str) -> str:
         """The last piece of a text that begins a word; looks only at the beginnings it needs."""
-        known = self.tails.get(text)
-        if known is None:
-            ids, size = self.v.ids, len(text)
-            for start in range(max(0, size - self.v.longest), size):
-                known = text[start:]
-                if (known in ids or start == size - 1) and (not start or self.agree(self.tail(text[:start]), known)):
+        ids, tails, agreed, size = self.v.ids, self.tails, self.agreed, len(text)
+        for start in range(max(0, size - self.v.longest), size):
+            piece = text[start:]
+            if piece in ids or start == size - 1:
+                if not start:
                     break
-            known = self.tails[text] = self.v.same.get(known, known)
-        return known
+                head = text[:start]
+                pair = tails.get(head) or self.tail(head), piece
+                fits = agreed.get(pair)
+                if fits or fits is None and self.agree(*pair):
+                    break
+        piece = tails[text] = self.v.same.get(piece, piece)
+        return piece
 
     def word(self, text: str) -> list[str]:
         if len(text) > self.SHORT_WORD:
             return self.path(text)
-        out = []
+        out, tails = [], self.tails
         while text:
-            out.append(self.tail(text))
-            text = text[:-len(out[-1])]
+            piece = tails.get(text) or self.tail(text)
+            out.append(piece)
+            text = text[:-len(piece)]
         return out[::-1]
 
-    def to_ids(self, path: list[str]) -> list[int]:
-        ids, out = self.v.ids, []
-        for piece in path:
-            known = ids.get(piece)
-            if known is None:
-                out += [self.v.bytes[b] for b in piece.encode()]
-            else:
-                out.append(known)
-        return out
+    def to_ids(self, path: list[str]) -> bytes:
+        packed, single = self.v.packed, self.v.packed_bytes
+        return b"".join([packed.get(piece) or b"".join([single[b] for b in piece.encode()]) for piece in path])
 
-    def encode(self, text: str, before: str = "") -> list[int]:
+    def encode(self, text: str, before: str = "") -> bytes:
         """Ids of a text that begins a word or follows the piece ``before``."""
-        out: list[int] = []
+        out = []
         words = self.words
         if len(words) > self.MOST_WORDS:
             words.clear()
@@ -190,13 +194,13 @@ class Encoder:
             self.agreed.clear()
         found = WORD.findall(text)
         if before and found and not (text[0] == " " != before[-1]):
-            out += self.to_ids(self.path(found.pop(0), before))
+            out.append(self.to_ids(self.path(found.pop(0), before)))
         for word in found:
             known = words.get(word)
             if known is None:
-                known = words[word] = tuple(self.to_ids(self.word(word)))
-            out += known
-        return out
+                known = words[word] = self.to_ids(self.word(word))
+            out.append(known)
+        return b"".join(out)
 
     def states(self, text: str, cut: int) -> list[tuple[int, int]]:
         """Pieces that begin before a cut and end at or after it, as places in the text."""
@@ -259,10 +263,10 @@ def states_on_path(matrices: list[set], length: int) -> list[tuple[int, int]]:
     return [(0, 0), *path[::-1]]
 
 
-def batch_of(doc_ids, chunks, ids: list[list[int]]) -> pa.RecordBatch:
-    sizes = np.array([len(x) for x in ids], np.int32)
+def batch_of(doc_ids, chunks, ids: list[bytes]) -> pa.RecordBatch:
+    sizes = np.array([len(x) // 4 for x in ids], np.int32)
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    flat = np.fromiter((i for x in ids for i in x), np.int32, int(offsets[-1]))
+    flat = np.frombuffer(b"".join(ids), np.int32)
     return pa.RecordBatch.from_arrays([doc_ids, pa.array(chunks, pa.int32()), pa.array(sizes), pa.ListArray.from_arrays(offsets, flat)],
                                       ["doc_id", "chunk", "n_tokens", "ids"])
 
@@ -322,7 +326,7 @@ def encode_documents(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_
             for frame, text, *places in zip(*(batch[c].to_pylist() for c in ("frame", "text", "from_start", "from_end", "to_start", "to_end"))):
                 from_start, from_end, to_start, to_end = (p - frame for p in places)
                 if to_start < from_end:  # one piece spans the chunk
-                    found.append([])
+                    found.append(b"")
                     continue
                 ids = encoder.encode(text[from_end:to_start], text[from_start:from_end])
                 found.append(ids + encoder.to_ids([text[to_start:to_end]]))
