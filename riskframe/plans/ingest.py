@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.sources import dropfiles
 
+MILESTONE_KEY = ("order_id", "type")
+
 
 def scan_folder_append(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
     return dropfiles.append_folder(spark, folder, table_path)
@@ -24,11 +27,11 @@ def scan_load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_daily_rerun(spark: SparkSession, day_folders: list[str], table_path: str) -> DataFrame:
-    """Load the days' folders, then load them all again: each day's partition is
-    replaced, not doubled.  One pass reads all the day folders in one scan and
-    overwrites exactly the load dates it holds."""
+    """Load each day's folder, then each of them again.  Every load replaces its own
+    day's partition, so nothing doubles and no other day is touched."""
     for _ in range(2):
-        dropfiles.reload_day(spark, list(day_folders), table_path)
+        for folder in day_folders:
+            dropfiles.reload_day(spark, folder, table_path)
     return dropfiles.read_scan_table(spark, table_path)
 
 
@@ -40,5 +43,19 @@ def scan_default_if_empty(spark: SparkSession, folder: str) -> DataFrame:
     return dropfiles.default_if_empty(dropfiles.read_drop_lines(spark, folder))
 
 
+def scan_unquoted_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop files without quoting: quotes are text, every comma ends a field, empty station and type become -1."""
+    return dropfiles.default_if_empty(dropfiles.read_drop_lines(spark, folder, quoted=False))
+
+
+def parcel_milestone_upsert(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
+    """Each parcel's latest scan of every type.  Scans without a type are no milestones;
+    lines whose time does not parse are kept apart as rejects."""
+    lines = dropfiles.read_drop_lines(spark, folder)
+    lines = lines.where(F.col("type").isNotNull() | dropfiles.parse_time("time").isNull())
+    merged = dropfiles.upsert_lines(spark, lines, table_path, MILESTONE_KEY)
+    return merged.select("order_id", "type", "time", "info", "stationName")
+
+
 def parcel_latest_scan(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
     return dropfiles.latest_scan_per_parcel(dropfiles.upsert_folder(spark, folder, table_path))

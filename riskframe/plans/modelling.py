@@ -157,6 +157,18 @@ def gbt_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single_model(spark, data_dir, "gbt_default")
 
 
+def train_default_model(spark: SparkSession, data_dir: str) -> str:
+    """Fit the default model, save it with its encoding and return its folder."""
+    p = prepare(spark, data_dir)
+    return fit_learner("gbt_default", p.train, p.features, p.woe).save(spark, work_path(spark, "model_gbt_default"))
+
+
+def score_new_applicants(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Score the held-out applicants with a saved model; nothing is fitted and no label is read."""
+    frame, _ = model_input(spark, data_dir)
+    return CreditModel.load(spark, model_path).score(frame.where(F.col("split") == "test").drop(LABEL))
+
+
 def random_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single_model(spark, data_dir, "random_forest")
 
@@ -294,11 +306,31 @@ def stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.score_with(meta, models.assemble(wide.where(F.col("split") == "test"), list(LEARNERS)), [KEY, LABEL])
 
 
-def _gbt_shap(spark: SparkSession, data_dir: str) -> DataFrame:
+def _gbt_trees(spark: SparkSession, data_dir: str) -> tuple[Prepared, CreditModel, list[dict]]:
     p = prepare(spark, data_dir)
     model = fit_learner("gbt_default", p.train, p.features, p.woe)
-    trees = explain.gbt_trees(spark, model.classifier, work_path(spark, "model_gbt_default"))
-    return explain.shap_values(p.train, trees, p.features, KEY)
+    return p, model, explain.gbt_trees(spark, model.classifier, work_path(spark, "model_gbt_default"))
+
+
+def _gbt_shap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributions of every train applicant, saved so that later steps don't compute them again."""
+    p, _, trees = _gbt_trees(spark, data_dir)
+    path = work_path(spark, "contributions")
+    explain.shap_values(p.train, trees, p.features, KEY).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def shap_log_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributions beside the log-odds they add up to, and the base they start from."""
+    p, model, trees = _gbt_trees(spark, data_dir)
+    log_odds = model.score_encoded(p.train).select(KEY, F.ln(F.col("score") / (1 - F.col("score"))).alias("log_odds"))
+    return (explain.shap_values(p.train, trees, p.features, KEY).join(log_odds, KEY)
+            .select(KEY, "feature", F.col("shap").alias("contribution"), "base", "log_odds"))
+
+
+def shap_interaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    p, _, trees = _gbt_trees(spark, data_dir)
+    return explain.interaction_summary(p.train, trees, p.features)
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def csv_reader(spark: SparkSession, suffix: str = ".csv", quoted: bool = True):
     reader = (spark.read.schema(READ_SCHEMA).option("header", True).option("encoding", "UTF-8")
               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
               .option("pathGlobFilter", f"*{suffix}"))
-    return reader.option("escape", '"') if quoted else reader.option("quote", "")
+    return reader.option("escape", '"') if quoted else reader.option("quote", "").option("escape", "")
 
 
 def parse_time(c: Column | str) -> Column:
@@ -206,7 +206,8 @@ def upsert_lines(spark: SparkSession, lines: DataFrame, table_path: str, key: tu
     the dates in the batch are written; a snapshot is a list of the folders that
     hold its dates.  Without the time in the key the table is one part.
 
-    Within the batch the later line wins (greater file name, then later line);
+    Without the time in the key, the row with the latest time wins.  Otherwise, and
+    at equal times, the later line wins within the batch (greater file name, then later line);
     against the current snapshot, the batch wins unless the snapshot's row comes
     from a later file.  Lines whose time does not parse are kept apart, by load
     date; loading a file again replaces its rejects.  Nothing is written over
@@ -231,7 +232,8 @@ def upsert_lines(spark: SparkSession, lines: DataFrame, table_path: str, key: tu
                                   allowMissingColumns=True)
         rejects = rejects.unionByName(_read_parts(spark, table_path, old["rejects"], REJECT_SCHEMA)
                                       .join(lines.select("file_name").distinct(), "file_name", "left_anti"))
-    merged = latest_per_key(batch, F.struct("file_name", "_src", "block_start", "line_seq"), key)
+    order = [*(() if "time" in key else ("time",)), "file_name", "_src", "block_start", "line_seq"]
+    merged = latest_per_key(batch, F.struct(*order), key)
     parts = {p: f for p, f in known.items() if p not in replaced}
     parts |= _write_parts(spark, merged.withColumn("part", part), table_path, "rows")
     parts |= _write_parts(spark, rejects.select("*", reject_part), table_path, "rejects")
