@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.plans import ingest
 from riskframe.sources import dropfiles
 
 HEADER = "order_id,time,info,stationName,type"
@@ -146,3 +147,36 @@ def test_unquoted_dialect_keeps_quotes_as_text(spark):
     _drop(folder, "scan_20240301_0_p000.csv", ['AB1,2024-03-01 10:00:00,"said,S1,x'])
     row = dropfiles.read_drop_lines(spark, folder, quoted=False).first()
     assert (row["info"], row["stationName"], row["type"]) == ('"said', "S1", "x")
+
+
+def test_unquoted_load_takes_every_character_as_written(spark):
+    folder = tempfile.mkdtemp(prefix="plain-")
+    _drop(folder, "scan_20240301_0_p000.csv", ['A1,t,say "x", 3F,,S', '"A2\\",,"a\\"b,NULL,x', '"A2\\",,"a\\"b,NULL,x'])
+    rows = sorted(tuple(r)[:5] for r in ingest.scan_unquoted_load(spark, folder).collect())
+    assert rows == [('"A2\\"', None, '"a\\"b', "NULL", "x")] * 2 + [("A1", "t", 'say "x"', " 3F", "-1")]
+
+
+def test_milestones_keep_the_latest_scan_in_any_order_of_loading(spark):
+    # Made-up scans: the older time comes in the later file, and one time is corrected there.
+    first, second = tempfile.mkdtemp(prefix="m1-"), tempfile.mkdtemp(prefix="m2-")
+    _drop(first, "scan_20240301_0_p000.csv", ["A1,2024-03-01 10:00:00,new,S1,x", "A1,2024-03-01 10:00:00,typo,S1,y",
+                                              "A1,bad,kept apart,S1,x", "A1,2024-03-01 11:00:00,no type,S1,"])
+    _drop(second, "scan_20240302_0_p000.csv", ["A1,2024-03-01 09:00:00,old,S1,x", "A1,2024-03-01 10:00:00,right,S1,y"])
+    for folders in ([first, second], [second, first, first]):
+        table = tempfile.mkdtemp(prefix="t-") + "/milestones"
+        for folder in folders:
+            merged = ingest.parcel_milestone_upsert(spark, folder, table)
+        assert sorted((r["type"], r["info"]) for r in merged.collect()) == [("x", "new"), ("y", "right")]
+        assert [r["info"] for r in dropfiles.current_rejects(spark, table).collect()] == ["kept apart"]
+
+
+def test_reloading_one_day_leaves_the_files_of_others(spark):
+    days = [tempfile.mkdtemp(prefix=f"day{d}-") for d in (1, 2)]
+    for d, folder in enumerate(days, 1):
+        _drop(folder, f"scan_2024030{d}_0_p000.csv", [f"A{d},2024-03-01 10:00:00,i,S1,x"] * 2)
+    table = tempfile.mkdtemp(prefix="t-") + "/daily"
+    assert ingest.scan_daily_rerun(spark, days, table).count() == 4
+    files = {d: set(os.listdir(f"{table}/load_date=2024-03-0{d}")) for d in (1, 2)}
+    assert dropfiles.reload_day(spark, days[0], table).count() == 4
+    assert set(os.listdir(f"{table}/load_date=2024-03-02")) == files[2]
+    assert set(os.listdir(f"{table}/load_date=2024-03-01")) != files[1]

@@ -60,6 +60,30 @@ def test_tree_shap_matches_brute_force_shapley():
         assert math.isclose(base + phi[row].sum(), v((0, 1)), abs_tol=1e-12)
 
 
+def test_interactions_are_half_the_change_by_the_other_feature(spark):
+    # A tree that splits on feature 0, then on 1 and on 2, made up for the test.
+    tree = {"weight": 2.0, "value": np.array([0.0, 0.0, 0.0, 1.0, 2.0, 3.0, 5.0]),
+            "cover": np.array([10.0, 6.0, 4.0, 2.0, 4.0, 1.0, 3.0]), "thr": np.array([0.5, 0.3, 0.7, 0, 0, 0, 0]),
+            "left": np.array([1, 3, 5, -1, -1, -1, -1]), "right": np.array([2, 4, 6, -1, -1, -1, -1]),
+            "feature": np.array([0, 1, 2, -1, -1, -1, -1])}
+    x = np.array([[0.2, 0.9, 0.1], [0.8, 0.1, 5.0]])
+    found = explain.tree_interactions([tree], x)
+    for (a, b), values in found.items():
+        c = 3 - a - b
+        for row in range(2):
+            def contribution(always):
+                def v(*s):
+                    return 2.0 * explain._expected(tree, x[row:row + 1], {*s, *always})[0]
+                return 0.5 * (v(a) - v()) + 0.5 * (v(a, c) - v(c))
+            assert math.isclose(values[row], 0.5 * (contribution((b,)) - contribution(())), abs_tol=1e-12)
+
+    rows = spark.createDataFrame([(*map(float, r),) for r in x], "f double, g double, h double")
+    summary = explain.interaction_summary(rows.selectExpr("*", "1.0D AS unused"), [tree], ["f", "g", "h", "unused"]).collect()
+    got = {(r["feature_a"], r["feature_b"]): r["mean_abs_interaction"] for r in summary}
+    assert len(got) == 6 and [r["rank"] for r in sorted(summary, key=lambda r: r["rank"])] == [1, 2, 3, 4, 5, 6]
+    assert math.isclose(got["f", "g"], 2 * np.abs(found[0, 1]).mean()) and got["f", "unused"] == 0.0
+
+
 def test_adaboost_learns_planted_signal(spark):
     df = planted(spark, seed=2)
     ada = models.fit_adaboost(df, ["a", "b", "c"], rounds=10)
