@@ -7,6 +7,10 @@ Blocks that follow each other, more so within one container, are joined by edges
 capacity is the cost of labelling them differently.  The minimum cut is then the cheapest
 labelling of the whole page: short or odd paragraphs stay with the article around them.
 
+Names of containers are weak evidence, since wrappers of the whole page are called
+"content-sidebar-wrap" or are forms.  So a container that holds most of the page's text is
+not taken for boilerplate because of its name.
+
 White space within a block becomes one space, character references are decoded, and content
 blocks are joined by an empty line.  A null or empty page, or one without content, has an
 empty text.  Unclosed and stray tags are tolerated; rows are judged one by one, so
@@ -44,18 +48,23 @@ NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)
 WORDS = re.compile(r"[a-z]+")
 
 #: Containers that are no part of an article, wherever they stand.
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
-#: Words in class, id and role of such containers.
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog".split())
+#: Words in class, id and role of such containers, which may hold more text than the article.
+BOX_NAMES = frozenset(
+    "comment comments consent cookie cookies disqus recommended related replies respond sponsored".split())
+#: Words in the names of boilerplate, but also of wrappers around the article.
 BOILERPLATE_NAMES = frozenset(
-    "ad ads adsense advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "privacy promo promotion recommended related replies respond share sharing sidebar signup social sponsor sponsored "
-    "subscribe tags toolbar widget".split())
+    "ad ads adsense advert advertisement alert banner breadcrumb breadcrumbs footer header login masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup privacy promo promotion share sharing sidebar signup "
+    "social sponsor subscribe tags toolbar widget".split())
+#: A name with one of these, like "has-sidebar", tells what a container has, not what it is.
+STATES = frozenset("closed disabled enabled has no open with without".split())
 CONTENT_TAGS = frozenset("article main".split())
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 
 #: Costs of the classifier, in log-odds of being content.
 IN_BOILERPLATE = -12.0
+IN_NAMED = -3.25  # a long paragraph between two of the article outweighs it
 IN_CONTENT = 4.0
 LINKED = -6.0
 LONG = 2.0
@@ -66,33 +75,88 @@ NEIGHBOURS = 0.5
 SAME_CONTAINER = 1.0
 
 
+#: What a container is by its tag and names.
+HEADER, BOX, NAMED, PLAIN, CONTENT, ARTICLE, MAIN = range(-3, 4)
+#: How much more a character counts as the page's text if it stands in a content container.
+CONTENT_WEIGHT = 4
+
+
 class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
     container: int
-    kind: int  # 1 in an article, -1 in boilerplate, 0 elsewhere
 
 
-def kind_of(tag: str, attributes: str, outer: int) -> int:
-    """What a container says about its text, given what the one around it says."""
-    if outer < 0 or tag in BOILERPLATE_TAGS:
-        return -1
-    names = set()
+class Container(NamedTuple):
+    outer: int
+    mark: int
+
+
+def mark_of(tag: str, attributes: str) -> int:
+    """What a container's tag and names say about it."""
+    if tag in BOILERPLATE_TAGS:
+        return BOX
+    if tag == "body" or tag == "html":
+        return PLAIN
+    names: set[str] = set()
     if attributes and "=" in attributes:
         for found in NAMES.findall(attributes):
-            names.update(WORDS.findall("".join(found).lower()))
-    if names & BOILERPLATE_NAMES and not (tag in CONTENT_TAGS or tag == "body" or tag == "html"):
-        return -1
-    if tag == "header" and outer == 0:
-        return -1
-    return 1 if outer or tag in CONTENT_TAGS or names & CONTENT_NAMES and tag not in ("body", "html") else 0
+            for name in "".join(found).lower().split():
+                words = WORDS.findall(name)
+                if STATES.isdisjoint(words):
+                    names.update(words)
+    named = bool(names & BOX_NAMES or names & BOILERPLATE_NAMES)
+    if tag in CONTENT_TAGS:
+        return MAIN if tag == "main" else CONTENT if named else ARTICLE
+    if names & BOX_NAMES:
+        return BOX
+    if named or tag == "form":
+        return NAMED
+    return HEADER if tag == "header" else CONTENT if names & CONTENT_NAMES else PLAIN
+
+
+def container_costs(containers: list[Container], blocks: list[Block]) -> list[float]:
+    """What each container adds to the log-odds of its text."""
+    nearest: list[int] = []  # the innermost mark that counts for a container's own text
+    for outer, mark in containers:
+        around = nearest[outer] if nearest else PLAIN
+        nearest.append(around if mark in (PLAIN, HEADER) or around == BOX and mark < ARTICLE else mark)
+    weights = [0] * len(containers)
+    for block in blocks:
+        mark = nearest[block.container]
+        if mark != BOX:
+            weights[block.container] += max(0, len(block.text) - block.linked) * (CONTENT_WEIGHT if mark > PLAIN else 1)
+    articles = [0] * len(containers)  # weight of the largest article inside
+    for i in range(len(containers) - 1, 0, -1):
+        outer, mark = containers[i]
+        weights[outer] += weights[i]
+        articles[outer] = max(articles[outer], weights[i] if mark >= ARTICLE else articles[i])
+
+    costs = [0.0]
+    for i in range(1, len(containers)):
+        outer, mark = costs[containers[i].outer], containers[i].mark
+        share = weights[i] / max(1, weights[0])
+        if mark == BOX or mark == HEADER and outer == 0:
+            cost = IN_BOILERPLATE
+        elif mark == NAMED:
+            cost = outer if share > 0.5 else min(outer, IN_NAMED)
+        elif mark == CONTENT and 2 * articles[i] > weights[i]:  # a wrapper, too
+            cost = outer
+        elif (mark == MAIN or mark >= CONTENT and outer >= 0
+              or mark == ARTICLE and share > (0.5 if outer == IN_BOILERPLATE else 0.25)):
+            cost = IN_CONTENT
+        else:
+            cost = outer
+        costs.append(cost)
+    return costs
 
 
-def blocks_of(page: str) -> list[Block]:
-    """The page's blocks of text in order."""
+def blocks_of(page: str) -> tuple[list[Block], list[Container]]:
+    """The page's blocks of text and its containers, both in order."""
     out: list[Block] = []
-    stack = [("", 0, 0)]  # tag, number and kind of the open containers
-    numbers, links, linked, at = 0, 0, 0, 0
+    containers = [Container(0, PLAIN)]
+    stack = [("", 0)]  # tag and number of the open containers
+    links, linked, at = 0, 0, 0
     parts: list[str] = []
 
     def close() -> None:
@@ -101,7 +165,7 @@ def blocks_of(page: str) -> list[Block]:
             raw = "".join(parts)
             text = " ".join((html.unescape(raw) if "&" in raw else raw).split())
             if text:
-                out.append(Block(text, linked, stack[-1][1], stack[-1][2]))
+                out.append(Block(text, linked, stack[-1][1]))
             parts.clear()
         linked = 0
 
@@ -130,20 +194,20 @@ def blocks_of(page: str) -> list[Block]:
                     del stack[depth:]
                     break
         else:
-            numbers += 1
-            stack.append((name, numbers, kind_of(name, tag[4], stack[-1][2])))
+            containers.append(Container(stack[-1][1], mark_of(name, tag[4])))
+            stack.append((name, len(containers) - 1))
     parts.append(page[at:])
     close()
-    return out
+    return out, containers
 
 
-def content_cost(block: Block) -> float:
+def content_cost(block: Block, container_cost: float) -> float:
     """Log-odds that a block is content: its capacity from the source, or to the sink if negative."""
     length = len(block.text)
     score = BASE + LINKED * min(1.0, block.linked / length) + LONG * min(1.0, length / 200)
     if block.text[-1] in ".!?:;\"')”»…":
         score += SENTENCE
-    return score + (IN_BOILERPLATE if block.kind < 0 else IN_CONTENT if block.kind else 0.0)
+    return score + container_cost
 
 
 def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -184,7 +248,8 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
 
 
 def main_text(page: str | None) -> str:
-    blocks = blocks_of(page or "")
+    blocks, containers = blocks_of(page or "")
+    costs = container_costs(containers, blocks)
     edges, last_in = [], {}
     for i, block in enumerate(blocks):
         if i:
@@ -192,7 +257,7 @@ def main_text(page: str | None) -> str:
         if block.container in last_in:
             edges.append((last_in[block.container], i, SAME_CONTAINER))
         last_in[block.container] = i
-    content = minimum_cut([content_cost(b) for b in blocks], edges)
+    content = minimum_cut([content_cost(b, costs[b.container]) for b in blocks], edges)
     return "\n\n".join(b.text for b, keep in zip(blocks, content) if keep)
 
 

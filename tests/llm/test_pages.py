@@ -68,6 +68,41 @@ def test_main_text_leaves_boilerplate_out():
                                "The last paragraph closes the article, as it should do.")
 
 
+def test_wrappers_named_like_boilerplate_keep_the_article():
+    expected = main_text(PAGE)
+    body = PAGE[PAGE.index("<body>") + 6:PAGE.index("</body>")]
+    for wrapper in ('div class="content-sidebar-wrap"', 'div class="main has-sidebar"', 'div class="site header-fixed"',
+                    'div class="comments-open"', 'form id="aspnetForm"', 'div id="privacy-page"'):
+        assert main_text(f"<body><{wrapper}>{body}</{wrapper.split()[0]}></body>") == expected, wrapper
+
+
+def test_wrappers_around_plain_paragraphs():
+    # made-up pages without any <article>
+    text = ["A first paragraph of the text, which is long enough to be told from a label.", "Short one.",
+            "And a last paragraph, which says nothing new but ends the text."]
+    inner = ('<div class="header">The name of the site.</div>' + "".join(f"<p>{t}</p>" for t in text)
+             + '<div class="sidebar"><div class="text">Words about the authors.</div></div>'
+             + '<div class="footer"><div class="content">All rights reserved.</div></div>')
+    for wrapper in ('div class="layout-sidebar-right"', 'form action="/"', 'div class="site header-fixed"'):
+        assert main_text(f"<{wrapper}>{inner}</{wrapper.split()[0]}>") == "\n\n".join(text), wrapper
+
+
+def test_long_comments_and_notices_stay_out():
+    # made-up comments and notice, longer than the text they stand beside
+    long = "<p>" + "I have a lot to say about this, and so I say it here at length. " * 8 + "</p>"
+    article = "<p>The text is short, but it is the text.</p>"
+    for box in ('<div id="comments"><div class="content">%s</div></div>', '<div class="cookie-notice">%s</div>',
+                '<aside><div class="text">%s</div></aside>'):
+        for page in (f"<article>{article}</article>{box % long}", f"<div>{article}</div>{box % (long * 3)}"):
+            assert main_text(page) == "The text is short, but it is the text.", page
+
+
+def test_name_is_outweighed_by_text_and_neighbours():
+    long = "This paragraph belongs to the article, whatever the name of its container may say. " * 3
+    parts = ["<p>%s</p>" % long] * 2 + ['<div class="widget"><p>%s</p></div>' % long] + ["<p>%s</p>" % long] * 2
+    assert main_text("<article>" + "".join(parts) + "</article>").count("\n\n") == 4
+
+
 def test_odd_pages(frame):
     long_page = "<article>" + "<p>A sentence of the article, one of many.</p>" * 3000
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "</p></p>< b <!-- "), (5, "u", long_page), (5, "u", long_page), (None, "u", PAGE)]
@@ -77,4 +112,4 @@ def test_odd_pages(frame):
     assert by_id[1]["text"] == by_id[2]["text"] == "" and by_id[1]["n_chars"] == 0
     assert by_id[5]["text"].count("\n\n") == 2999
     assert extract_main_text(frame([], "page_id long, url string, html string")).count() == 0
-    assert blocks_of("<a>x</a>")[0].linked == 1
+    assert blocks_of("<a>x</a>")[0][0].linked == 1
