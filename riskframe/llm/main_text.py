@@ -13,8 +13,10 @@ not taken for boilerplate because of its name.
 
 White space within a block becomes one space, character references are decoded, and content
 blocks are joined by an empty line.  A null or empty page, or one without content, has an
-empty text.  Unclosed and stray tags are tolerated; rows are judged one by one, so
-repetitions make no difference.
+empty text.  Unclosed and stray tags are tolerated: an element without visible text that is
+never closed ends at the next line break or block-level tag, and only scripts, styles and text areas run to
+the end of the page, as in browsers.  Rows are judged one by one, so repetitions make no
+difference.
 """
 
 from __future__ import annotations
@@ -32,9 +34,9 @@ from pyspark.sql import DataFrame
 from riskframe.llm.batches import pieces
 from riskframe.session import ship_to_workers
 
-#: Comments, elements without visible text, and single tags.
+#: Comments, elements that hold no tags, and single tags.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|head|select|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
     r".*?(?:</\1\s*>|\Z)|<!.*?(?:>|\Z)|<\?.*?(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
 
 #: Tags that stay within a block of text.
@@ -44,6 +46,13 @@ INLINE = frozenset(
 CONTAINERS = frozenset(
     "address article aside body details dialog div figure footer form header html main menu nav ol section table ul".split())
 
+#: Other elements without visible text.  A head needs no place here: all its text is in these.
+HIDDEN = frozenset("iframe noscript select svg template title".split())
+#: Tags that end such an element if it is never closed.
+BREAKS = CONTAINERS | frozenset(
+    "blockquote br center dd dl dt fieldset figcaption h1 h2 h3 h4 h5 h6 head hgroup hr li p pre search summary tbody td tfoot th "
+    "thead tr".split())
+
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[a-z]+")
 
@@ -151,6 +160,36 @@ def container_costs(containers: list[Container], blocks: list[Block]) -> list[fl
     return costs
 
 
+def hidden_ends(tags: list[re.Match], length: int) -> dict[int, int]:
+    """Where the page goes on after each hidden element, by the place where the element begins."""
+    ends: dict[int, int] = {}
+    stack: list[tuple[str, int]] = []  # open containers and hidden elements, and their places
+    for tag in tags:
+        name = (tag[3] or "").lower()
+        if name not in HIDDEN and name not in CONTAINERS:
+            continue
+        if not tag[2]:
+            if name == "svg" and tag[4].endswith("/"):
+                ends[tag.start()] = tag.end()
+            else:
+                stack.append((name, tag.start()))
+            continue
+        for depth in range(len(stack) - 1, -1, -1):
+            if stack[depth][0] == name:
+                if name in HIDDEN:
+                    ends[stack[depth][1]] = tag.end()
+                del stack[depth:]
+                break
+    following = length
+    for tag in reversed(tags):
+        name = (tag[3] or "").lower()
+        if name in HIDDEN and not tag[2]:
+            ends.setdefault(tag.start(), following)
+        elif name in BREAKS:
+            following = tag.start()
+    return ends
+
+
 def blocks_of(page: str) -> tuple[list[Block], list[Container]]:
     """The page's blocks of text and its containers, both in order."""
     out: list[Block] = []
@@ -169,7 +208,11 @@ def blocks_of(page: str) -> tuple[list[Block], list[Container]]:
             parts.clear()
         linked = 0
 
-    for tag in MARKUP.finditer(page):
+    tags = list(MARKUP.finditer(page))
+    ends = hidden_ends(tags, len(page))
+    for tag in tags:
+        if tag.start() < at:  # in a hidden element
+            continue
         if tag.start() > at:
             parts.append(page[at:tag.start()])
             if links:
@@ -179,6 +222,9 @@ def blocks_of(page: str) -> tuple[list[Block], list[Container]]:
         if name is None:
             continue
         name = name.lower()
+        if name in HIDDEN:
+            at = ends.get(tag.start(), at)
+            continue
         if name in INLINE:
             if name == "a":
                 links = 0 if tag[2] else 1

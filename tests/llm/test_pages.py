@@ -103,6 +103,19 @@ def test_name_is_outweighed_by_text_and_neighbours():
     assert main_text("<article>" + "".join(parts) + "</article>").count("\n\n") == 4
 
 
+def test_elements_that_are_never_closed():
+    expected = main_text(PAGE)
+    assert main_text(PAGE.replace("</head>", "")) == expected
+    assert main_text(PAGE.replace("</head><body>", "").replace("</title>", "")) == expected
+    text = "<p>The text goes on after it.</p><p>And it ends here.</p>"
+    for start in ("<select><option>One<option>Two", "<svg><path d='M0'><text>Label</text>", "<noscript>Turn scripts on.",
+                  "<template>Row", "<iframe src='x'>Frame"):
+        for page in (f"<body>{start}{text}</body>", f"<article><div>{start}</div>{text}<svg><g></svg></article>", start + text):
+            assert main_text(page) == "The text goes on after it.\n\nAnd it ends here.", page
+    assert main_text("<article>A <svg/>b <svg><title>No</title><svg>no</svg>no</svg>c.<script>no <p>no</p></article>") == "A b c."
+    assert main_text("<article>A.<template><div>no<p>no</div><template>no</template>no</template></article>") == "A."
+
+
 def test_odd_pages(frame):
     long_page = "<article>" + "<p>A sentence of the article, one of many.</p>" * 3000
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "</p></p>< b <!-- "), (5, "u", long_page), (5, "u", long_page), (None, "u", PAGE)]
