@@ -5,8 +5,9 @@ fingerprint is an invertible Bloom lookup table of these digests: every digest i
 three cells, which hold a count, a sum of digests and a sum of check values.  Subtracting
 two tables cancels what both texts share.  Peeling then recovers the remaining digests one
 by one from cells that hold a single one.  If it gets stuck, both tables are rebuilt four
-times larger and peeled again, until all are recovered.  The likeness of two texts is the
-number of shared pieces over the number of all pieces.
+times larger and peeled again, until all are recovered.  They name the pieces that only one of
+the texts has.  The likeness of two texts is the number of shared pieces over the number of
+all pieces.
 
 A null text counts as empty.  Two empty texts have likeness 1.  A piece that occurs twice
 in a text counts twice.
@@ -74,9 +75,9 @@ class Tables:
             np.add.at(self.keys, at, keys * times)
             np.add.at(self.checks, at, check * times)
 
-    def peel(self) -> tuple[np.ndarray, np.ndarray]:
-        """Digests recovered from each table, and whether the table was emptied."""
-        recovered = np.zeros(self.n, np.int64)
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Owner, digest and sign of every recovered piece, and whether each table was emptied."""
+        recovered = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         while True:
             at = np.flatnonzero(np.abs(self.count) == 1)
             sign = self.count[at]
@@ -91,9 +92,9 @@ class Tables:
             first[1:] = (owner[1:] != owner[:-1]) | (keys[1:] != keys[:-1])
             owner, keys, sign = owner[first], keys[first], sign[first]
             self.add(owner, keys, -sign)
-            recovered += np.bincount(owner, minlength=self.n)
+            recovered.append((owner, keys, sign))
         left = (self.count != 0) | (self.keys != 0) | (self.checks != 0)
-        return recovered, ~left.reshape(self.n, self.cells).any(axis=1)
+        return *map(np.concatenate, zip(*recovered)), ~left.reshape(self.n, self.cells).any(axis=1)
 
 
 def flat(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,22 +113,58 @@ def fingerprints(texts: list[np.ndarray]) -> list[str]:
     return [base64.b64encode(row.tobytes()).decode() for row in raw]
 
 
-def likeness(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Share of pieces that two texts have in common, for each pair of digest lists."""
-    differing = np.zeros(len(left), np.int64)
+def differences(left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digests that only one text of a pair has: number of the pair, digest, and 1 for left or -1 for right."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     open_, cells = np.arange(len(left)), CELLS
     while len(open_):
         table = Tables(len(open_), cells)
         for side, sign in ((left, 1), (right, -1)):
             owner, keys = flat([side[i] for i in open_])
             table.add(owner, keys, np.full(len(keys), sign, np.int64))
-        recovered, emptied = table.peel()
-        differing[open_[emptied]] = recovered[emptied]
+        owner, keys, signs, emptied = table.peel()
+        whole = emptied[owner]
+        found.append((open_[owner[whole]], keys[whole], signs[whole]))
         open_, cells = open_[~emptied], cells * GROWTH
+    pair, keys, signs = map(np.concatenate, zip(*found))
+    return pair, keys, signs
+
+
+def likeness(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Share of pieces that two texts have in common, for each pair of digest lists."""
+    differing = np.bincount(differences(left, right)[0], minlength=len(left))
     total = np.array([len(a) + len(b) for a, b in zip(left, right)], np.int64)
     return np.where(total == 0, 1.0, (total - differing) / np.maximum(total + differing, 1))
 
 
+def differing_pieces(versions: DataFrame) -> DataFrame:
+    """The pieces that only one of two versions has, for a table of ``doc_id``, ``before`` and ``after``.
+
+    Each piece is a row with its digest, whether it was ``added`` or taken away, and its
+    UTF-8 bytes, since a long piece without punctuation may end within a character.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            ids = batch["doc_id"].to_pylist()
+            before, after = ([t or "" for t in batch[c].to_pylist()] for c in ("before", "after"))
+            left, right = [digests(t) for t in before], [digests(t) for t in after]
+            pair, keys, signs = differences(left, right)
+            order = np.lexsort((signs, pair))
+            named: dict[int, bytes] = {}
+            at, texts = None, []
+            for i, key, sign in zip(pair[order].tolist(), keys[order].tolist(), signs[order].tolist()):
+                if at != (i, sign):
+                    at, (text, own) = (i, sign), (before[i], left[i]) if sign > 0 else (after[i], right[i])
+                    named = dict(zip(own.tolist(), PIECE.findall(text.encode())))
+                texts.append(named[key])
+            yield pa.RecordBatch.from_arrays([
+                pa.array([ids[i] for i in pair[order]], pa.int64()), pa.array(keys[order].view(np.int64)),
+                pa.array(signs[order] < 0), pa.array(texts, pa.binary()),
+            ], ["doc_id", "digest", "added", "piece"])
+
+    return versions.select("doc_id", "before", "after").mapInArrow(run, "doc_id long, digest long, added boolean, piece binary")
+
+
 def with_following(docs: DataFrame, partitions: int) -> DataFrame:
     """Deal documents to partitions in descending order of doc_id.
 

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from riskframe.llm.components import connected_components
-from riskframe.llm.fingerprints import digests, fingerprint_versions, likeness
+from riskframe.llm.fingerprints import differing_pieces, digests, fingerprint_versions, likeness
 from riskframe.llm.host_rules import apply_host_rules, shrunk_rates
 from riskframe.llm.line_runs import delete_copied_runs
 from riskframe.llm.mixing import mix_sources
@@ -38,6 +38,17 @@ def test_likeness_is_exact():
         assert likeness([digests(a)], [digests(b)])[0] == pytest.approx(expected)
 
 
+def test_differing_pieces_are_named(frame):
+    many = [words(6, i) + "." for i in range(400)]
+    rows = [(1, "One. Two. Two. Three.", "One. Two. Four."), (2, "Same.", "Same."), (3, None, "é" * 101), (4, None, ""),
+            (5, "".join(many), "".join(many[200:]))]
+    found = differing_pieces(frame(rows, "doc_id long, before string, after string")).collect()
+    named = Counter((r["doc_id"], r["added"], bytes(r["piece"])) for r in found)
+    assert named == Counter([(1, False, b" Two."), (1, False, b" Three."), (1, True, b" Four."), (3, True, "é".encode() * 100),
+                             (3, True, "é".encode()), *((5, False, p.encode()) for p in many[:200])])
+    assert {r["digest"] for r in found if r["doc_id"] == 3} == set(digests("é" * 101).astype("int64").tolist())
+
+
 @pytest.mark.parametrize("texts", [ODD_TEXTS, ["only one here"], []])
 def test_fingerprint_versions(spark, docs, texts):
     found = {r["doc_id"]: r for r in fingerprint_versions(docs(texts) if texts else spark.createDataFrame([], "doc_id long, text string")).collect()}
