@@ -1,20 +1,22 @@
 """Score texts with a backoff language model learnt from the same corpus.
 
 The model is a weighted automaton.  Its states are the contexts seen in training: the
-previous word, or nothing.  An arc carries the log-probability of a word after the state's
-context; where a state has no arc for a word, a failure arc leads to the empty context at
-the price of the state's backoff weight.  Reading a text once from left to right carries the
-state along and sums the arcs' weights.
-
-Probabilities after a word are counts smoothed with ``PRIOR`` imagined observations of the
-empty context's distribution.  In the empty context every count is lowered by a discount
+previous words, one fewer than the model's order, or the last few of them, or nothing.  An
+arc carries the log-probability of a word after the state's context; where a state has no
+arc for a word, a failure arc leads to the context without its first word at the price of
+the state's backoff weight.  Reading a text once from left to right carries the state along
+and sums the arcs' weights.
+
+Probabilities after a context are counts smoothed with ``PRIOR`` imagined observations of
+the next shorter context's distribution.  In the empty context every count is lowered by a discount
 estimated from the words seen once and twice; what that frees is the chance of an unseen word.
 
 No machine holds the whole model.  Documents are dealt into blocks; a block asks for the
 n-grams that its texts contain, sending its own training counts along.  Each share of the
 n-grams sums the counts of all blocks and answers them.  A block then has all states and
-arcs that its texts can reach.  N-grams are named by 64-bit hashes, counted before they are
-sent, so a frequent word costs one number for each block.
+arcs that its texts can reach.  Words are named by 64-bit hashes and longer n-grams by 56-bit
+ones, with which one in ten million of them shares its name at five billion.  They are counted
+before they are sent, so a frequent word costs one number for each block.
 
 A null text counts as empty and consists of the end token.  Repeated rows are scored alike
 and count as often as they occur.  Without any training text every token has the chance one.
@@ -35,12 +37,14 @@ from riskframe.session import ship_to_workers
 
 #: Documents in a block, and blocks for each share of the n-grams.
 BLOCK_ROWS = 3000
-BLOCKS_PER_SHARE = 2
-#: Weight of the empty context's distribution after a word.
+BLOCKS_PER_SHARE = 1
+#: Words in the longest n-grams.
+ORDER = 3
+#: Weight of the next shorter context's distribution.
 PRIOR = 50.0
 END = b"\n"  # no word holds a line break
 
-REQUEST = "share int, block int, words binary, word_counts binary, pairs binary, pair_counts binary"
+REQUEST = "share int, block int, grams array<binary>, counts array<binary>"
 ANSWER = REQUEST + ", seen long, total long, once long, twice long"
 SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double")
@@ -52,9 +56,14 @@ def held_out(doc_id: int | None) -> bool:
 
 
 class Tokens:
-    """The tokens of a block's texts in a row, as hashes and places in lists of distinct n-grams."""
+    """The tokens of a block's texts in a row, as places in lists of distinct n-grams.
+
+    Each list has one entry for each length of n-gram: ``grams`` the sorted hashes, ``counts``
+    how often they occur in the block's training texts, ``ends`` the tokens that end one, and
+    ``gram`` which one it is.
+    """
 
-    def __init__(self, doc_ids: list, texts: list):
+    def __init__(self, doc_ids: list, texts: list, order: int):
         tokens: list[bytes] = []
         sizes = []
         for text in texts:
@@ -68,17 +77,38 @@ class Tokens:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.held = np.array([held_out(i) for i in doc_ids], bool)
         learnt = np.repeat(~self.held, self.sizes)
-        self.words, back = np.unique(hashes, return_inverse=True)
-        self.word = back[coded.indices.to_numpy()]
-        self.word_counts = np.bincount(self.word[learnt], minlength=len(self.words))
+        words, back = np.unique(hashes, return_inverse=True)
+        word = back[coded.indices.to_numpy()]
+        place = np.arange(len(word)) - np.repeat(self.starts, self.sizes)
+        self.grams, self.gram, self.ends = [words], [word], [np.arange(len(word))]
+        self.counts = [np.bincount(word[learnt], minlength=len(words))]
         # the end token of the text before stands for a text's beginning
-        self.before = np.empty_like(self.word)
-        self.before[1:] = self.word[:-1]
-        self.before[self.starts] = np.searchsorted(self.words, np.uint64(xxh64_intdigest(END)))
-        first, second = self.words[self.before], self.words[self.word]
-        mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second >> np.uint64(1))
-        self.pairs, self.pair = np.unique((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93), return_inverse=True)
-        self.pair_counts = np.bincount(self.pair[learnt], minlength=len(self.pairs))
+        self.before = np.empty_like(word)
+        self.before[1:] = word[:-1]
+        self.before[self.starts] = np.searchsorted(words, np.uint64(xxh64_intdigest(END)))
+        context = words[self.before]
+        for n in range(2, order + 1):
+            ends = np.flatnonzero(place >= n - 2)
+            mixed = (context[ends] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[word[ends]] >> np.uint64(1))
+            keys = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) & ~np.uint64(0xFF)
+            grams, gram = np.unique(keys, return_inverse=True)
+            self.grams.append(grams)
+            self.gram.append(gram)
+            self.ends.append(ends)
+            self.counts.append(np.bincount(gram[learnt[ends]], minlength=len(grams)))
+            if n < order:
+                context = np.zeros(len(word), np.uint64)
+                context[ends[ends + 1 < len(word)] + 1] = keys[ends + 1 < len(word)]
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on: small numbers compress well this way."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def shares_of(keys: np.ndarray, shares: int) -> np.ndarray:
@@ -89,66 +119,77 @@ def shares_of(keys: np.ndarray, shares: int) -> np.ndarray:
 
 def sum_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The total count of each block's keys, and of every different key."""
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
     _, back = np.unique(np.concatenate(keys), return_inverse=True)
+    keys.clear()  # large, and not needed any more
     totals = np.bincount(back, np.concatenate(counts)).astype(np.int64)
-    return np.split(totals[back], np.cumsum([len(k) for k in keys])[:-1]), totals
+    return np.split(totals[back], cuts), totals
 
 
-def asks(shares: int):
+def asks(shares: int, order: int):
     def run(block: pa.Table) -> pa.Table:
-        tokens = Tokens(block["doc_id"].to_pylist(), block["text"].to_pylist())
-        words, pairs = shares_of(tokens.words, shares), shares_of(tokens.pairs, shares)
-        cut = lambda array, at: [array[a:b].tobytes() for a, b in zip(at, at[1:])]
+        tokens = Tokens(block["doc_id"].to_pylist(), block["text"].to_pylist(), order)
+        grams, counts = [], []
+        for keys, found in zip(tokens.grams, tokens.counts):
+            at = shares_of(keys, shares)
+            grams.append([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(at, at[1:])])
+            counts.append([pack(found[a:b]) for a, b in zip(at, at[1:])])
         return pa.table([
             pa.array(range(shares), pa.int32()), pa.array([block["block"][0].as_py()] * shares, pa.int32()),
-            pa.array(cut(tokens.words, words), pa.binary()), pa.array(cut(tokens.word_counts, words), pa.binary()),
-            pa.array(cut(tokens.pairs, pairs), pa.binary()), pa.array(cut(tokens.pair_counts.astype(np.int32), pairs), pa.binary()),
-        ], ["share", "block", "words", "word_counts", "pairs", "pair_counts"])
+            pa.array(map(list, zip(*grams)), pa.list_(pa.binary())), pa.array(map(list, zip(*counts)), pa.list_(pa.binary())),
+        ], ["share", "block", "grams", "counts"])
     return run
 
 
 def answers(share: pa.Table) -> pa.Table:
     """Sum the counts of one share of the n-grams over all blocks, for each block that asked."""
-    read = lambda name, kind: [np.frombuffer(x, kind) for x in share[name].to_pylist()]
-    words, totals = sum_counts(read("words", np.uint64), read("word_counts", np.int64))
-    pairs, _ = sum_counts(read("pairs", np.uint64), read("pair_counts", np.int32))
+    grams, counts = share["grams"].to_pylist(), share["counts"].to_pylist()
+    summed, numbers = [], []
+    for keys, found in zip(zip(*grams), zip(*counts)):
+        own, totals = sum_counts([np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in keys],
+                                 [unpack(c, np.int64) for c in found])
+        summed.append([pack(o) for o in own])
+        if not numbers:  # of single words
+            numbers = [int((totals > 0).sum()), int(totals.sum()), int((totals == 1).sum()), int((totals == 2).sum())]
     n = share.num_rows
-    numbers = [int((totals > 0).sum()), int(totals.sum()), int((totals == 1).sum()), int((totals == 2).sum())]
-    nothing = pa.array([b""] * n, pa.binary())
     return pa.table([
-        share["share"], share["block"], nothing, pa.array([w.tobytes() for w in words], pa.binary()),
-        nothing, pa.array([p.tobytes() for p in pairs], pa.binary()), *(pa.array([x] * n, pa.int64()) for x in numbers),
-    ], ["share", "block", "words", "word_counts", "pairs", "pair_counts", "seen", "total", "once", "twice"])
+        share["share"], share["block"], pa.array([[]] * n, pa.list_(pa.binary())),
+        pa.array(map(list, zip(*summed)), pa.list_(pa.binary())), *(pa.array([x] * n, pa.int64()) for x in numbers),
+    ], ["share", "block", "grams", "counts", "seen", "total", "once", "twice"])
 
 
 class Automaton:
     """States, arcs and failure arcs for the n-grams of one block."""
 
-    def __init__(self, word_counts: np.ndarray, pair_counts: np.ndarray, seen: int, total: int, once: int, twice: int):
+    def __init__(self, counts: list[np.ndarray], seen: int, total: int, once: int, twice: int):
         discount = once / (once + 2 * twice) if once and twice else 0.5
         unseen = discount * seen / total if total else 1.0
-        chance = np.where(word_counts > 0, (word_counts - discount) / max(total, 1), unseen)
-        self.chance = chance
-        self.word_arc = np.log10(chance)
-        self.failure_arc = np.log10(PRIOR / (word_counts + PRIOR))  # leaves the state of a word
-        self.word_counts, self.pair_counts = word_counts, pair_counts
+        self.word_arc = np.log10(np.where(counts[0] > 0, (counts[0] - discount) / max(total, 1), unseen))
+        self.counts = counts
 
     def read(self, tokens: Tokens) -> np.ndarray:
-        """Weight of every step.  The state before a step is the word before it, so all steps of
-        all texts can be taken together."""
-        count, state = self.pair_counts[tokens.pair], tokens.before
-        smoothed = (count + PRIOR * self.chance[tokens.word]) / (self.word_counts[state] + PRIOR)
-        return np.where(count > 0, np.log10(smoothed), self.failure_arc[state] + self.word_arc[tokens.word])
-
-
-def score_block(block: pa.Table, answered: pa.Table) -> pa.Table:
-    tokens = Tokens(block["doc_id"].to_pylist(), block["text"].to_pylist())
-    answered = answered.sort_by("share")
-    read = lambda name: np.frombuffer(b"".join(answered[name].to_pylist()), np.int64)
+        """Weight of every step.  The state before a step is given by the words before it, so all
+        steps of all texts can be taken together."""
+        weights = self.word_arc[tokens.gram[0]]
+        state = self.counts[0][tokens.before]  # how often the context before each step was seen
+        for counts, gram, ends in zip(self.counts[1:], tokens.gram[1:], tokens.ends[1:]):
+            count, context, shorter = counts[gram], state[ends], weights[ends]
+            smoothed = np.log10((count + PRIOR * 10 ** shorter) / (context + PRIOR))
+            failure_arc = np.log10(PRIOR / (context + PRIOR))
+            weights[ends] = np.where(count > 0, smoothed, failure_arc + shorter)
+            state = np.zeros(len(weights), np.int64)
+            inner = ends + 1 < len(weights)
+            state[ends[inner] + 1] = count[inner]
+        return weights
+
+
+def score_block(block: pa.Table, answered: pa.Table, order: int) -> pa.Table:
+    tokens = Tokens(block["doc_id"].to_pylist(), block["text"].to_pylist(), order)
+    by_share = sorted(zip(answered["share"].to_pylist(), answered["counts"].to_pylist()))
+    counts = [np.concatenate([unpack(c, np.int64) for c in level]) for level in zip(*(c for _, c in by_share))]
     seen, total, once, twice = (sum(answered[c].to_pylist()) for c in ("seen", "total", "once", "twice"))
-    word_counts = read("word_counts")
-    steps = Automaton(word_counts, read("pair_counts"), seen, total, once, twice).read(tokens)
-    known = word_counts[tokens.word]
+    steps = Automaton(counts, seen, total, once, twice).read(tokens)
+    known = counts[0][tokens.gram[0]]
     sums = lambda values: np.add.reduceat(values, tokens.starts)
     n = block.num_rows
     return pa.table([
@@ -157,14 +198,16 @@ def score_block(block: pa.Table, answered: pa.Table) -> pa.Table:
     ], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
-    """Token counts, the add-one unigram score and the model's log10 probability of every text."""
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
+    """Token counts, the add-one unigram score and the log10 probability of every text under a
+    model of n-grams of up to ``order`` words."""
     blocks = max(1, -(-docs.count() // BLOCK_ROWS))
     shares = max(1, blocks // BLOCKS_PER_SHARE)
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"))
-    answered = (dealt.groupBy("block").applyInArrow(asks(shares), REQUEST)
+    answered = (dealt.groupBy("block").applyInArrow(asks(shares, order), REQUEST)
                 .groupBy("share").applyInArrow(answers, ANSWER))
-    return dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(score_block, SCORED)
+    score = lambda block, answer: score_block(block, answer, order)
+    return dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(score, SCORED)
 
 
 ship_to_workers(sys.modules[__name__])

@@ -46,12 +46,15 @@ def tokens(text):
     return [*(text or "").lower().split(), "</s>"]
 
 
-def test_language_model_equals_brute_force(docs):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_equals_brute_force(docs, order):
     rng = random.Random(3)
     made = [None, "", *(" ".join(rng.choices("a b c d e f g".split(), k=rng.randint(1, 30))) for _ in range(40)), "new words here", "A b"]
     learnt = [tokens(t) for i, t in enumerate(made, 1) if crc32(str(i).encode()) % 7 != 2]
     single = Counter(t for ts in learnt for t in ts)
-    double = Counter(p for ts in learnt for p in zip(["</s>", *ts], ts))
+    seen = Counter((t,) for ts in learnt for t in ts)
+    for n in range(2, order + 1):
+        seen.update(g for ts in learnt for g in zip(*(["</s>", *ts][k:] for k in range(n))))
     total, kinds = sum(single.values()), len(single)
     once, twice = (sum(c == k for c in single.values()) for k in (1, 2))
     discount = once / (once + 2 * twice) if once and twice else 0.5
@@ -59,10 +62,15 @@ def test_language_model_equals_brute_force(docs):
     def chance(word):
         return (single[word] - discount) / total if single[word] else discount * kinds / total
 
-    found = {r["doc_id"]: r for r in score_documents(docs(made)).collect()}
+    def chance_after(context, word):
+        if not context:
+            return chance(word)
+        return (seen[*context, word] + PRIOR * chance_after(context[1:], word)) / (seen[context] + PRIOR)
+
+    found = {r["doc_id"]: r for r in score_documents(docs(made), order).collect()}
     for i, text in enumerate(made, 1):
         ts = tokens(text)
-        score = sum(math.log10((double[p] + PRIOR * chance(p[1])) / (single[p[0]] + PRIOR)) for p in zip(["</s>", *ts], ts))
+        score = sum(math.log10(chance_after(("</s>", *ts)[max(0, k - order + 2):k + 1] if order > 1 else (), t)) for k, t in enumerate(ts))
         base = sum(math.log10((single[t] + 1) / (total + kinds + 1)) for t in ts)
         r = found[i]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(ts), sum(single[t] > 0 for t in ts), total)
