@@ -15,11 +15,14 @@ line and large files split across tasks.  A line's place in its file is
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.session import remove_work, shared_dir, work_path
+
 SCAN_FIELDS = ("order_id", "time", "info", "stationName", "type")
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 CORRUPT = "_corrupt_record"
@@ -131,8 +134,10 @@ def reload_day(spark: SparkSession, day_folder: str | list[str], table_path: str
 UPSERT_KEY = ("order_id", "time")
 UPSERT_COLUMNS = ("order_id", "time", "info", "stationName", "type", "file_name")
 ROW_SCHEMA = "order_id string, time timestamp_ntz, info string, stationName string, type string, file_name string"
-REJECT_SCHEMA = "order_id string, time string, info string, stationName string, type string, file_name string, load_date date"
-SNAPSHOT_SCHEMA = "kind string, part string, folder string"
+REJECT_SCHEMA = ("order_id string, time string, info string, stationName string, type string, file_name string, "
+                 "load_date date, is_line boolean")
+#: Parts of an upsert table whose key has no time.
+KEY_PARTS = 64
 
 
 def latest_per_key(rows: DataFrame, order: Column, key: tuple[str, ...] = UPSERT_KEY) -> DataFrame:
@@ -146,102 +151,80 @@ def latest_per_key(rows: DataFrame, order: Column, key: tuple[str, ...] = UPSERT
     return best.select(*[F.col(c) if c in key else F.col(f"_v.{c}") for c in UPSERT_COLUMNS])
 
 
-def _list(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders in a folder; none when it does not exist."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def snapshots(spark: SparkSession, table_path: str) -> list[str]:
-    """Committed snapshots of an upsert table, oldest first."""
-    base = table_path.rstrip("/")
-    return [f"{base}/{n}" for n in _list(spark, base) if n.startswith("snapshot_") and _exists(spark, f"{base}/{n}/_SUCCESS")]
-
-
-def snapshot_parts(spark: SparkSession, table_path: str) -> dict[tuple[str, str], str]:
-    """The folder of every part of the latest snapshot, by kind (rows or rejects) and part."""
-    committed = snapshots(spark, table_path)
-    if not committed:
-        return {}
-    return {(r["kind"], r["part"]): r["folder"] for r in spark.read.schema(SNAPSHOT_SCHEMA).json(committed[-1]).collect()}
-
-
-def _read_parts(spark: SparkSession, table_path: str, folders: list[str], schema: str) -> DataFrame:
-    if not folders:
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table partitioned by ``part``; empty before its first load."""
+    schema = f"{schema}, part string"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{table_path.rstrip('/')}/{f}" for f in folders])
 
 
-def _write_parts(spark: SparkSession, rows: DataFrame, table_path: str, kind: str) -> dict[tuple[str, str], str]:
-    """Write rows into a new folder, split by their ``part``."""
-    folder = f"{kind}/{uuid.uuid4().hex}"
+def replace_parts(spark: SparkSession, path: str, schema: str, touched: DataFrame,
+                  merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the table's parts that ``touched`` lists by ``merge`` of their present rows.
+
+    The merged rows are staged in full first, so the parts are never written while they are
+    read; then a dynamic partition overwrite puts them in place and leaves all others alone.
+    """
+    parts = [r[0] for r in touched.distinct().collect()]  # days, or at most KEY_PARTS
+    staged = work_path(spark, "merged-parts")
+    merge(read_parts(spark, path, schema).where(F.col("part").isin(parts))).write.parquet(staged)
     # rebalancing gives a part few files, and a large part more than one task
-    rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{table_path.rstrip('/')}/{folder}")
-    return {(kind, n.removeprefix("part=")): f"{folder}/{n}" for n in _list(spark, f"{table_path.rstrip('/')}/{folder}")}
+    (spark.read.parquet(staged).hint("rebalance", "part").write.partitionBy("part").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+    remove_work(spark, staged)
 
 
-def current_snapshot(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The upsert table as of its latest snapshot."""
-    if not snapshots(spark, table_path):
-        return None
-    return _read_parts(spark, table_path, [f for (kind, _), f in snapshot_parts(spark, table_path).items() if kind == "rows"], ROW_SCHEMA)
+def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of an upsert table."""
+    return read_parts(spark, f"{table_path.rstrip('/')}/rows", ROW_SCHEMA).select(*UPSERT_COLUMNS)
 
 
 def current_rejects(spark: SparkSession, table_path: str) -> DataFrame:
     """Lines whose time did not parse when their file was last loaded."""
-    return _read_parts(spark, table_path, [f for (kind, _), f in snapshot_parts(spark, table_path).items() if kind == "rejects"],
-                       REJECT_SCHEMA)
+    return read_parts(spark, f"{table_path.rstrip('/')}/rejects", REJECT_SCHEMA).where("is_line").drop("is_line", "part")
 
 
 def upsert_lines(spark: SparkSession, lines: DataFrame, table_path: str, key: tuple[str, ...] = UPSERT_KEY) -> DataFrame:
-    """Merge a batch of drop lines into the upsert table as a new snapshot.
+    """Merge a batch of drop lines into the upsert table and return its rows.
 
-    The table is split by scan date when the time is part of the key, and only
-    the dates in the batch are written; a snapshot is a list of the folders that
-    hold its dates.  Without the time in the key the table is one part.
+    The table is partitioned by scan date when the time is part of the key, else by a hash of
+    the key; only the parts that the batch touches are read and written.
 
     Without the time in the key, the row with the latest time wins.  Otherwise, and
     at equal times, the later line wins within the batch (greater file name, then later line);
-    against the current snapshot, the batch wins unless the snapshot's row comes
-    from a later file.  Lines whose time does not parse are kept apart, by load
-    date; loading a file again replaces its rejects.  Nothing is written over
-    the folders being read, so a rerun is idempotent and a crash leaves the
-    previous snapshot intact.
+    against the table, the batch wins unless the table's row comes from a later file.  Lines
+    whose time does not parse are kept apart, by load date; loading a file again replaces its
+    rejects.  Loading again changes nothing.
     """
-    part = F.to_date("time").cast("string") if "time" in key else F.lit("all")
-    reject_part = F.coalesce(F.col("load_date").cast("string"), F.lit("none")).alias("part")
     lines = lines.withColumn("parsed", parse_time("time")).persist()
+    part = F.to_date("time").cast("string") if "time" in key else F.pmod(F.xxhash64(*key), F.lit(KEY_PARTS)).cast("string")
     batch = lines.where("parsed is not null").select(
         "order_id", F.col("parsed").alias("time"), "info", "stationName", "type", "file_name",
         F.lit(1).alias("_src"), "block_start", "line_seq")
-    rejects = lines.where("parsed is null").select(*SCAN_FIELDS, "file_name", "load_date")
-    known = snapshot_parts(spark, table_path)
-    replaced = set()
-    if known:
-        # as many values as there are days in the batch
-        replaced = ({("rows", r[0]) for r in batch.select(part).distinct().collect()}
-                    | {("rejects", r[0]) for r in lines.select(reject_part).distinct().collect()})
-        old = {kind: [f for p, f in known.items() if p in replaced and p[0] == kind] for kind in ("rows", "rejects")}
-        batch = batch.unionByName(_read_parts(spark, table_path, old["rows"], ROW_SCHEMA).withColumn("_src", F.lit(0)),
-                                  allowMissingColumns=True)
-        rejects = rejects.unionByName(_read_parts(spark, table_path, old["rejects"], REJECT_SCHEMA)
-                                      .join(lines.select("file_name").distinct(), "file_name", "left_anti"))
-    order = [*(() if "time" in key else ("time",)), "file_name", "_src", "block_start", "line_seq"]
-    merged = latest_per_key(batch, F.struct(*order), key)
-    parts = {p: f for p, f in known.items() if p not in replaced}
-    parts |= _write_parts(spark, merged.withColumn("part", part), table_path, "rows")
-    parts |= _write_parts(spark, rejects.select("*", reject_part), table_path, "rejects")
+    order = F.struct(*(() if "time" in key else ("time",)), "file_name", "_src", "block_start", "line_seq")
+
+    def merge_rows(present: DataFrame) -> DataFrame:
+        rows = batch.unionByName(present.drop("part").withColumn("_src", F.lit(0)), allowMissingColumns=True)
+        return latest_per_key(rows, order, key).withColumn("part", part)
+
+    replace_parts(spark, f"{table_path.rstrip('/')}/rows", ROW_SCHEMA, batch.select(part), merge_rows)
+
+    day = F.coalesce(F.col("load_date").cast("string"), F.lit("none")).alias("part")
+    rejects = lines.where("parsed is null").select(*SCAN_FIELDS, "file_name", "load_date", F.lit(True).alias("is_line"), day)
+    # a row for each file says that it was loaded; so a part whose last reject is mended gets written, too
+    files = lines.select("file_name", "load_date", F.lit(False).alias("is_line"), day).distinct()
+
+    def merge_rejects(present: DataFrame) -> DataFrame:
+        return present.join(files.select("file_name"), "file_name", "left_anti").unionByName(
+            rejects).unionByName(files, allowMissingColumns=True)
+
+    replace_parts(spark, f"{table_path.rstrip('/')}/rejects", REJECT_SCHEMA, files.select("part"), merge_rejects)
     lines.unpersist()
-    numbers = [int(n.removeprefix("snapshot_")) for n in _list(spark, table_path) if n.startswith("snapshot_")]
-    spark.createDataFrame([(*p, f) for p, f in parts.items()], SNAPSHOT_SCHEMA).coalesce(1).write.json(
-        f"{table_path.rstrip('/')}/snapshot_{max(numbers, default=0) + 1:06d}")
-    return current_snapshot(spark, table_path)
+    return read_upserted(spark, table_path)
 
 
 def upsert_folder(spark: SparkSession, folder: str, table_path: str, key: tuple[str, ...] = UPSERT_KEY) -> DataFrame:
@@ -291,9 +274,11 @@ def list_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> DataFr
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per drop file: data lines, malformed lines, and whether an isolated load accepts it."""
+    shared_dir(spark)  # where the counts are kept
     lines = read_drop_lines_whole(spark, folder)
     counts = lines.select("file_name", is_bad(lines).alias("_bad")).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if("_bad").alias("bad_lines"))
+        F.count(F.lit(1)).alias("lines"), F.count_if("_bad").alias("bad_lines")).checkpoint()
+    lines.unpersist()
     out = list_files(spark, folder).join(counts, "file_name", "left")
     lines_c = F.coalesce("lines", F.lit(0)).cast("bigint")
     bad_c = F.coalesce("bad_lines", F.lit(0)).cast("bigint")

@@ -6,9 +6,9 @@ read, and each micro-batch is committed once.
 
 * :func:`start_append` writes new lines to the load_date-partitioned table
   through Spark's file sink, whose commit log makes the append exactly once.
-* :func:`start_upsert` merges each micro-batch into the upsert table as a new
-  snapshot (``foreachBatch``); replaying a batch after a failure rewrites the
-  same rows, so the merge is idempotent.
+* :func:`start_upsert` merges each micro-batch into the upsert table
+  (``foreachBatch``); replaying a batch after a failure rewrites the same rows,
+  so the merge is idempotent.
 """
 
 from __future__ import annotations
@@ -29,19 +29,22 @@ def read_drop_stream(spark: SparkSession, folder: str, suffix: str = ".csv", fil
                       F.col("_metadata.file_block_start").alias("block_start"))
 
 
-def start_append(spark: SparkSession, folder: str, table_path: str, checkpoint: str, available_now: bool = True):
-    """Start the appending stream; with ``available_now`` it stops after the files present."""
+def start_append(spark: SparkSession, folder: str, table_path: str, checkpoint: str, available_now: bool = True,
+                 every: str = "30 seconds"):
+    """Start the appending stream; with ``available_now`` it stops after the files present,
+    else it looks for new ones ``every`` so often."""
     lines = read_drop_stream(spark, folder)
     rows = lines.select("order_id", dropfiles.parse_time("time").alias("time"), "info", "stationName", "type",
                         "file_name", dropfiles.load_date_of(F.col("file_name")).alias("load_date"))
     writer = (rows.writeStream.format("parquet").outputMode("append").partitionBy("load_date")
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start(table_path)
 
 
-def start_upsert(spark: SparkSession, folder: str, table_path: str, checkpoint: str, available_now: bool = True):
-    """Start the upserting stream; each micro-batch becomes a new table snapshot."""
+def start_upsert(spark: SparkSession, folder: str, table_path: str, checkpoint: str, available_now: bool = True,
+                 every: str = "30 seconds"):
+    """Start the upserting stream; each micro-batch is merged into the table."""
     lines = read_drop_stream(spark, folder)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -52,5 +55,5 @@ def start_upsert(spark: SparkSession, folder: str, table_path: str, checkpoint:
         dropfiles.upsert_lines(batch.sparkSession, annotated, table_path)
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()

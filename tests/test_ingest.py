@@ -63,7 +63,6 @@ def test_upsert_later_line_wins_and_rerun_is_idempotent(spark, drop_folder):
     assert corrected["info"] == "corrected" and corrected["file_name"] == "scan_20240301_1_p000.csv"
     second = {(r["order_id"], str(r["time"])): tuple(r) for r in dropfiles.upsert_folder(spark, drop_folder, table).collect()}
     assert second == {k: tuple(v) for k, v in first.items()}
-    assert len(dropfiles.snapshots(spark, table)) == 2
     assert [r["order_id"] for r in dropfiles.current_rejects(spark, table).collect()] == ["AB0000000000004"]
 
 
@@ -125,14 +124,13 @@ def _drop(folder, name, lines):
 def test_upsert_writes_only_the_dates_of_the_batch(spark, drop_folder):
     table = tempfile.mkdtemp(prefix="t-") + "/dated"
     dropfiles.upsert_folder(spark, drop_folder, table)
-    before = dropfiles.snapshot_parts(spark, table)
+    day_files = lambda day: set(os.listdir(f"{table}/rows/part=2024-03-0{day}"))
+    before = {day: day_files(day) for day in (1, 2)}
     later = tempfile.mkdtemp(prefix="later-")
     # the second day's files again: a time is mended, and one scan of that day is new
     _drop(later, "scan_20240302_0_p000.csv", ["AB0000000000004,2024-03-02 03:00:00,mended,S3,"])
     rows = dropfiles.upsert_folder(spark, later, table)
-    after = dropfiles.snapshot_parts(spark, table)
-    assert after["rows", "2024-03-01"] == before["rows", "2024-03-01"]
-    assert after["rows", "2024-03-02"] != before["rows", "2024-03-02"]
+    assert day_files(1) == before[1] and day_files(2) != before[2]
     assert rows.count() == 7 and dropfiles.current_rejects(spark, table).count() == 0
 
 

@@ -35,7 +35,7 @@ def test_stream_append_matches_batch_append(spark):
 
 def test_stream_upsert_matches_batch_upsert(spark):
     watch, table = _run(spark, scans.start_upsert)
-    streamed = sorted(map(tuple, dropfiles.current_snapshot(spark, table).select(*dropfiles.UPSERT_COLUMNS).collect()),
+    streamed = sorted(map(tuple, dropfiles.read_upserted(spark, table).collect()),
                       key=str)
     batch = sorted(map(tuple, dropfiles.upsert_folder(spark, watch, tempfile.mkdtemp() + "/u").collect()), key=str)
     assert streamed == batch and len(streamed) == 6
