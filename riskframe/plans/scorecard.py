@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import chimerge, metrics, models, selection
+from riskframe.operators.stepwise import forward_select
 from riskframe.operators.woe import WoeModel, fit_woe, information_value, top_bottom
 from riskframe.plans.credit import save_crafted_features
 from riskframe.plans.modelling import with_split
@@ -91,40 +92,6 @@ def apply_chi_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return chimerge.apply_chi_bins(crafted, cuts, [KEY, LABEL, "split"])
 
 
-def forward_select(train: DataFrame, candidates: list[str], tol: float = 1e-3,
-                   threads: int = 2) -> list[tuple[int, str, float]]:
-    """Greedy forward selection by the training KS of a logistic model.
-
-    Each step fits one logistic model per remaining candidate (concurrently,
-    each a distributed job) and keeps the candidate with the highest KS; it
-    stops when the best gain is at most ``tol`` or no candidate is left.
-    Returns (step, feature, ks) for the chosen features.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    rows = train.count()
-    chosen: list[str] = []
-    path = []
-    best_ks = 0.0
-
-    def ks_with(feature):
-        feats = chosen + [feature]
-        lr = models.logistic(rows).fit(models.assemble(train, feats))
-        scored = models.score_with(lr, models.assemble(train, feats), [LABEL])
-        return feature, metrics.ks_statistic(scored, LABEL, "score").first()["ks"] or 0.0
-
-    while remaining := [c for c in candidates if c not in chosen]:
-        with ThreadPoolExecutor(max_workers=threads) as pool:
-            results = list(pool.map(ks_with, remaining))
-        feature, ks = max(results, key=lambda r: (r[1], -remaining.index(r[0])))
-        if ks - best_ks <= tol:
-            break
-        chosen.append(feature)
-        best_ks = ks
-        path.append((len(chosen), feature, ks))
-    return path
-
-
 def forward_stepwise_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     crafted, feats = _crafted_split(spark, data_dir)
     train = _train(crafted)

@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from riskframe.operators import chimerge, encoding, features, metrics, profiling
+from riskframe.operators import chimerge, encoding, features, metrics, models, profiling
 from riskframe.operators.relational import lag_diff
-from riskframe.plans.scorecard import forward_select
+from riskframe.operators.stepwise import fit_candidates, forward_select
 from riskframe.sources.csv_exports import write_csv
 
 
@@ -55,7 +56,22 @@ def test_stepwise_selection_goes_on_while_gains_last(spark):
         rows.append((int(sum(xs) + rng.gauss(0, 0.1) > 0), *xs))
     names = [f"x{i}" for i in range(10)]
     table = spark.createDataFrame(rows, "TARGET int, " + ", ".join(f"{n} double" for n in names)).coalesce(1).cache()
-    assert len(forward_select(table, names)) > 8
+    spark.sparkContext.setJobGroup("wide", "all candidates")
+    path = forward_select(table, names)
+    assert len(path) > 8
+    spark.sparkContext.setJobGroup("first", "one step")
+    forward_select(table, names, tol=2.0)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("first"))
+    spark.sparkContext.setJobGroup("narrow", "one step with fewer candidates")
+    forward_select(table, names[:2], tol=2.0)
+    assert abs(jobs - len(spark.sparkContext.statusTracker().getJobIdsForGroup("narrow"))) <= 4  # an iteration more or less
+    # the jointly fitted models are the library's
+    chosen = [f for _, f, _ in path[:3]]
+    weights = fit_candidates(table, "TARGET", chosen[:2], [chosen[2], names[-1]], np.zeros(3))[0]
+    single = models.logistic(table.count()).fit(models.assemble(table, chosen))
+    assert [single.intercept, *single.coefficients] == pytest.approx(list(weights), abs=1e-4)
+    scored = models.score_with(single, models.assemble(table, chosen), ["TARGET"])
+    assert metrics.ks_statistic(scored, "TARGET", "score").first()["ks"] == pytest.approx(path[2][2], abs=2e-3)
 
 
 def test_category_shares(spark):

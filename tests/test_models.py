@@ -23,6 +23,18 @@ def planted(spark, n=400, seed=1):
     return spark.createDataFrame(data, "SK_ID_CURR long, a double, b double, c double, TARGET int")
 
 
+def expected(tree, x, known, node=0):
+    """The tree's value for each row when only the ``known`` features are."""
+    left, right = tree["left"][node], tree["right"][node]
+    if left < 0:
+        return np.full(len(x), tree["value"][node])
+    low, high = (expected(tree, x, known, child) for child in (left, right))
+    if tree["feature"][node] in known:
+        return np.where(x[:, tree["feature"][node]] <= tree["thr"][node], low, high)
+    a, b = tree["cover"][left], tree["cover"][right]
+    return (a * low + b * high) / (a + b)
+
+
 def test_shap_adds_up_to_log_odds(spark):
     df = planted(spark)
     feats = ["a", "b", "c"]
@@ -47,7 +59,7 @@ def test_tree_shap_matches_brute_force_shapley():
     phi, base = explain.tree_shap([tree], x)
     for row in range(2):
         def v(s):
-            return explain._expected(tree, x[row:row + 1], set(s))[0]
+            return expected(tree, x[row:row + 1], set(s))[0]
         for i in (0, 1):
             others = [j for j in (0, 1) if j != i]
             exact = 0.0
@@ -60,6 +72,44 @@ def test_tree_shap_matches_brute_force_shapley():
         assert math.isclose(base + phi[row].sum(), v((0, 1)), abs_tol=1e-12)
 
 
+def random_tree(rng, depth, features):
+    """A full tree with random splits, features repeating on its paths."""
+    n = 2 ** (depth + 1) - 1
+    inner = 2 ** depth - 1
+    cover = np.array([0.0] * inner + [rng.randint(1, 50) for _ in range(n - inner)])
+    for i in reversed(range(inner)):
+        cover[i] = cover[2 * i + 1] + cover[2 * i + 2]
+    return {"weight": rng.random(), "value": np.array([rng.gauss(0, 1) for _ in range(n)]), "cover": cover,
+            "thr": np.array([rng.random() for _ in range(n)]), "feature": np.array([rng.randrange(features) if i < inner else -1 for i in range(n)]),
+            "left": np.array([2 * i + 1 if i < inner else -1 for i in range(n)]), "right": np.array([2 * i + 2 if i < inner else -1 for i in range(n)])}
+
+
+@pytest.mark.parametrize("depth", [0, 1, 4, 6])
+def test_contributions_equal_a_sum_over_all_subsets(depth):
+    rng, m = random.Random(depth), 5
+    trees = [random_tree(rng, depth, m) for _ in range(3)]
+    x = np.array([[rng.random() for _ in range(m)] for _ in range(20)])
+    subsets = [s for k in range(m + 1) for s in itertools.combinations(range(m), k)]
+    v = {s: sum(t["weight"] * expected(t, x, s) for t in trees) for s in subsets}
+    phi, base = explain.tree_shap(trees, x)
+    pairs = explain.tree_interactions(trees, x)
+    assert base == pytest.approx(v[()][0])
+    for i in range(m):
+        exact = sum(math.factorial(len(s)) * math.factorial(m - len(s) - 1) / math.factorial(m) * (v[tuple(sorted((*s, i)))] - v[s])
+                    for s in subsets if i not in s)
+        assert phi[:, i] == pytest.approx(exact)
+        for j in range(i):
+            both = sum(math.factorial(len(s)) * math.factorial(m - len(s) - 2) / math.factorial(m - 1) / 2
+                       * (v[tuple(sorted((*s, i, j)))] - v[tuple(sorted((*s, i)))] - v[tuple(sorted((*s, j)))] + v[s])
+                       for s in subsets if i not in s and j not in s)
+            assert pairs.get((j, i), np.zeros(20)) == pytest.approx(both)
+
+
+def test_features_of_different_branches_do_not_interact():
+    tree = random_tree(random.Random(1), 2, 3) | {"feature": np.array([0, 1, 2, -1, -1, -1, -1])}
+    assert set(explain.tree_interactions([tree], np.random.default_rng(1).random((9, 3)))) == {(0, 1), (0, 2)}
+
+
 def test_interactions_are_half_the_change_by_the_other_feature(spark):
     # A tree that splits on feature 0, then on 1 and on 2, made up for the test.
     tree = {"weight": 2.0, "value": np.array([0.0, 0.0, 0.0, 1.0, 2.0, 3.0, 5.0]),
@@ -73,7 +123,7 @@ def test_interactions_are_half_the_change_by_the_other_feature(spark):
         for row in range(2):
             def contribution(always):
                 def v(*s):
-                    return 2.0 * explain._expected(tree, x[row:row + 1], {*s, *always})[0]
+                    return 2.0 * expected(tree, x[row:row + 1], {*s, *always})[0]
                 return 0.5 * (v(a) - v()) + 0.5 * (v(a, c) - v(c))
             assert math.isclose(values[row], 0.5 * (contribution((b,)) - contribution(())), abs_tol=1e-12)
 
