@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.ordering import running_totals
+from riskframe.operators.metrics import ranking_quality
 from riskframe.session import ship_to_workers
 
 MOST_ITERATIONS = 50
@@ -85,13 +85,9 @@ def candidate_ks(train: DataFrame, label: str, chosen: list[str], candidates: li
     scores = [F.struct(F.lit(k).alias("candidate"), (F.aggregate(F.zip_with(values, shared[k], lambda x, v: x * v), F.lit(0.0), lambda s, x: s + x)
                                                      + F.col(f).cast("double") * float(weights[k, -1])).alias("score"))
               for k, f in enumerate(candidates)]
-    counted = (train.select(label, F.explode(F.array(*scores)).alias("s")).groupBy("s.candidate", "s.score")
-               .agg(F.count_if(F.col(label) == 1).alias("bad"), F.count_if(F.col(label) == 0).alias("good")))
-    totals = counted.groupBy("candidate").agg(F.sum("bad").alias("bads"), F.sum("good").alias("goods"))
-    gap = F.try_divide(F.col("cum_bad"), F.col("bads")) - F.try_divide(F.col("cum_good"), F.col("goods"))
-    best = (running_totals(counted, "score", ["bad", "good"], group_cols=["candidate"], ascending=False)
-            .join(F.broadcast(totals), "candidate").groupBy("candidate").agg(F.max(gap).alias("ks")))  # a row for each candidate
-    found = {r["candidate"]: r["ks"] for r in best.collect()}
+    scored = train.select(label, F.explode(F.array(*scores)).alias("s")).select(label, "s.candidate", "s.score")
+    best = ranking_quality(scored, "candidate", label).collect()
+    found = {r["candidate"]: r["ks"] for r in best}
     return [found.get(k) or 0.0 for k in range(len(candidates))]
 
 

@@ -36,10 +36,14 @@ from riskframe.operators.ordering import order_statistics
 @dataclass
 class FeatureBins:
     feature: str
-    kind: str  # 'value' or 'rank'
+    kind: str  # 'value', 'rank' or 'edge' (a bin begins at each cut)
     text: bool = False
     cuts: list[float] = field(default_factory=list)
 
+    def number(self, x: Column) -> Column:
+        """The number of the bin that holds ``x``, which is not null."""
+        return rank_bin(x, self.cuts) if self.kind == "rank" else edge_bin(x, self.cuts)
+
 
 def _split_types(df: DataFrame, features: list[str]) -> tuple[list[str], list[str]]:
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -113,6 +117,11 @@ def rank_bin(x: Column, cuts: list[float]) -> Column:
     return expr
 
 
+def edge_bin(x: Column, cuts: list[float]) -> Column:
+    """Bin of ``x`` where a new bin begins at each cut: the number of cuts not above ``x``."""
+    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= x)) if cuts else F.lit(0)
+
+
 def _bin_key_table(bins: dict[str, FeatureBins], num_counts: DataFrame | None, txt_counts: DataFrame | None) -> DataFrame:
     """``(feature, bin_kind, bin_value, bin_text, bad, good)`` from the value-count tables."""
     parts = []
@@ -166,11 +175,11 @@ class WoeModel:
         fb = self.bins[feature]
         table = self.weights.get(feature, [])
         null_w = next((w for k, _, _, w in table if k == "null"), 0.0)
-        if fb.kind == "rank":
-            by_bin = {int(v): float(w) for k, v, _, w in table if k == "rank"}
+        if fb.kind in ("rank", "edge"):
+            by_bin = {int(v): float(w) for k, v, _, w in table if k == fb.kind}
             size = len(fb.cuts) + 1
             arr = F.array(*[F.lit(by_bin[i]) if i in by_bin else F.lit(None).cast("double") for i in range(size)])
-            looked = F.try_element_at(arr, rank_bin(x, fb.cuts) + 1)
+            looked = F.try_element_at(arr, fb.number(x) + 1)
         else:
             pairs = [(t if fb.text else float(v), float(w)) for k, v, t, w in table if k == "value"]
             if pairs:
@@ -184,8 +193,8 @@ class WoeModel:
         """The bin value a row falls into (rank number, or the value itself; NULL for the null bin)."""
         fb = self.bins[feature]
         x = F.col(feature)
-        if fb.kind == "rank":
-            return F.when(x.isNotNull(), rank_bin(x, fb.cuts).cast("double"))
+        if fb.kind in ("rank", "edge"):
+            return F.when(x.isNotNull(), fb.number(x).cast("double"))
         return x.cast("string") if fb.text else x.cast("double")
 
     def transform(self, df: DataFrame, features: list[str] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import (GBTClassificationModel, LogisticRegressionModel,
                                        RandomForestClassificationModel)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import split_fraction
@@ -290,20 +290,45 @@ def learner_test_auc(scores: DataFrame, labels: DataFrame) -> DataFrame:
     return out
 
 
-def stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Meta GBT (30 trees, depth 6, rate 0.02, subsample 0.5) on the five learners' scores."""
-    p = prepare(spark, data_dir)
-    scores, fitted = out_of_fold(p)
-    wide = scores.groupBy(KEY, "split").pivot("learner", list(LEARNERS)).agg(F.first("score"))
+def fit_stack(p: Prepared, scores: DataFrame, fitted: dict) -> DataFrame:
+    """Meta GBT (30 trees, depth 6, rate 0.02, subsample 0.5) on the learners' scores; saved
+    with the fold models.  Returns the scored test applicants."""
+    spark = scores.sparkSession
+    learners = list(dict.fromkeys(name for name, _ in fitted))
+    wide = scores.groupBy(KEY, "split").pivot("learner", learners).agg(F.first("score"))
     labels = p.train.select(KEY, LABEL).unionByName(p.test.select(KEY, LABEL))
     wide = wide.join(labels, KEY)
     meta = models.gbt(max_iter=30, max_depth=6, step=0.02, subsample=0.5, seed=SEED).fit(
-        models.assemble(wide.where(F.col("split") == "train"), list(LEARNERS)))
+        models.assemble(wide.where(F.col("split") == "train"), learners))
     base = work_path(spark, "stack")
     meta.write().save(f"{base}/meta")
     for (name, f), model in fitted.items():
         model.save(spark, f"{base}/folds/{name}_{f}")
-    return models.score_with(meta, models.assemble(wide.where(F.col("split") == "test"), list(LEARNERS)), [KEY, LABEL])
+    return models.score_with(meta, models.assemble(wide.where(F.col("split") == "test"), learners), [KEY, LABEL])
+
+
+def stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prepare(spark, data_dir)
+    return fit_stack(p, *out_of_fold(p))
+
+
+def compare_models(p: Prepared, learners=LEARNERS, k: int = 5) -> DataFrame:
+    """AUC and KS of the single default model, the base learners and the stack on the test applicants."""
+    single = fit_learner("gbt_default", p.train, p.features, p.woe).score_encoded(p.test)
+    scores, fitted = out_of_fold(p, learners, k)
+    base = scores.where(F.col("split") == "test").join(p.test.select(KEY, LABEL), KEY)
+    held = base.select(F.col("learner").alias("model"), LABEL, "score")
+    for name, scored in (("single", single), ("stack", fit_stack(p, scores, fitted))):
+        held = held.union(scored.select(F.lit(name), LABEL, "score"))
+    path = work_path(p.train.sparkSession, "compared_scores")
+    held.write.parquet(path)
+    judged = metrics.ranking_quality(p.train.sparkSession.read.parquet(path), "model", LABEL)
+    order = Window.orderBy(F.desc_nulls_last("auc"), "model")  # a row for each model
+    return judged.select("model", F.lit(p.test.count()).cast("bigint").alias("test_rows"), "auc", "ks", F.row_number().over(order).alias("rank"))
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare_models(prepare(spark, data_dir))
 
 
 def _gbt_trees(spark: SparkSession, data_dir: str) -> tuple[Prepared, CreditModel, list[dict]]:
