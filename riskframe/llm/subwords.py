@@ -26,6 +26,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -342,18 +343,27 @@ def encode_documents(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_
     return whole.unionByName(chunks.join(path, ["text_key", "chunk"]).mapInArrow(encode_chunks, ENCODED))
 
 
+def decode_ids(ids: pa.ListArray, table: pa.LargeBinaryArray) -> pa.LargeStringArray:
+    """The text of every list of ids; bytes that don't form a character become a replacement mark."""
+    offsets = pa.array(ids.offsets.to_numpy().astype(np.int64) - ids.offsets[0].as_py())
+    joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, table.take(ids.flatten())), pa.scalar(b"", pa.large_binary()))
+    try:
+        return joined.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array([b.decode(errors="replace") for b in joined.to_pylist()], pa.large_string())
+
+
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``text``: what each chunk's ids stand for.  A document's chunks in order make its text."""
     shared = encoded.sparkSession.sparkContext.broadcast(Vocabulary(model_file).as_bytes)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
+        table = pa.array(shared.value, pa.large_binary())
         for batch in pieces(batches):
-            texts = []
-            for chunk, ids in zip(batch["chunk"].to_pylist(), batch["ids"].to_pylist()):
-                text = b"".join([table[i] for i in ids]).decode(errors="replace")
-                texts.append(text[1:] if chunk == 0 else text)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            text = decode_ids(batch["ids"], table)
+            # a document's first chunk begins with a space that isn't in the text
+            text = pc.if_else(pc.equal(batch["chunk"], 0), pc.utf8_slice_codeunits(text, 1), text)
+            yield pa.RecordBatch.from_arrays([*batch.columns, text.cast(pa.string())], [*batch.schema.names, "text"])
 
     return encoded.select("doc_id", "chunk", "n_tokens", "ids").mapInArrow(decode, ENCODED + ", text string")
 
