@@ -24,7 +24,7 @@ from __future__ import annotations
 import html
 import re
 import sys
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,10 +34,13 @@ from pyspark.sql import DataFrame
 from riskframe.llm.batches import pieces
 from riskframe.session import ship_to_workers
 
+#: The inside of a tag.  A quote that doesn't follow an equals sign begins no value.
+ATTRIBUTES = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+"
 #: Comments, elements that hold no tags, and single tags.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
-    r".*?(?:</\1\s*>|\Z)|<!.*?(?:>|\Z)|<\?.*?(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|textarea)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<!.*?(?:>|\Z)|<\?.*?(?:>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>", re.I | re.S)
+UNENDED = re.compile(r"<(?=[/a-z])", re.I)
 
 #: Tags that stay within a block of text.
 INLINE = frozenset(
@@ -76,6 +79,7 @@ IN_BOILERPLATE = -12.0
 IN_NAMED = -3.25  # a long paragraph between two of the article outweighs it
 IN_CONTENT = 4.0
 LINKED = -6.0
+LINKED_IN_CONTENT = -3.0  # an article may list its sources
 LONG = 2.0
 SENTENCE = 1.0
 BASE = -0.5
@@ -160,10 +164,31 @@ def container_costs(containers: list[Container], blocks: list[Block]) -> list[fl
     return costs
 
 
+class OpenTags:
+    """Open elements, the innermost last, each with a value."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, int]] = []
+        self.count: Counter[str] = Counter()
+
+    def open(self, name: str, value: int) -> None:
+        self.stack.append((name, value))
+        self.count[name] += 1
+
+    def close(self, name: str) -> int | None:
+        """Close the innermost element of this name and all inside it; its value, or None if there is none."""
+        while self.count[name]:
+            closed, value = self.stack.pop()
+            self.count[closed] -= 1
+            if closed == name:
+                return value
+        return None
+
+
 def hidden_ends(tags: list[re.Match], length: int) -> dict[int, int]:
     """Where the page goes on after each hidden element, by the place where the element begins."""
     ends: dict[int, int] = {}
-    stack: list[tuple[str, int]] = []  # open containers and hidden elements, and their places
+    opened = OpenTags()  # containers and hidden elements, with their places
     for tag in tags:
         name = (tag[3] or "").lower()
         if name not in HIDDEN and name not in CONTAINERS:
@@ -172,14 +197,11 @@ def hidden_ends(tags: list[re.Match], length: int) -> dict[int, int]:
             if name == "svg" and tag[4].endswith("/"):
                 ends[tag.start()] = tag.end()
             else:
-                stack.append((name, tag.start()))
+                opened.open(name, tag.start())
             continue
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth][0] == name:
-                if name in HIDDEN:
-                    ends[stack[depth][1]] = tag.end()
-                del stack[depth:]
-                break
+        place = opened.close(name)
+        if place is not None and name in HIDDEN:
+            ends[place] = tag.end()
     following = length
     for tag in reversed(tags):
         name = (tag[3] or "").lower()
@@ -194,7 +216,8 @@ def blocks_of(page: str) -> tuple[list[Block], list[Container]]:
     """The page's blocks of text and its containers, both in order."""
     out: list[Block] = []
     containers = [Container(0, PLAIN)]
-    stack = [("", 0)]  # tag and number of the open containers
+    opened = OpenTags()  # containers, with their numbers
+    opened.open("", 0)
     links, linked, at = 0, 0, 0
     parts: list[str] = []
 
@@ -204,10 +227,12 @@ def blocks_of(page: str) -> tuple[list[Block], list[Container]]:
             raw = "".join(parts)
             text = " ".join((html.unescape(raw) if "&" in raw else raw).split())
             if text:
-                out.append(Block(text, linked, stack[-1][1]))
+                out.append(Block(text, linked, opened.stack[-1][1]))
             parts.clear()
         linked = 0
 
+    last = page.rfind(">") + 1
+    page = page[:last] + UNENDED.sub("&lt;", page[last:])  # no tag ends there, so none is looked for
     tags = list(MARKUP.finditer(page))
     ends = hidden_ends(tags, len(page))
     for tag in tags:
@@ -235,13 +260,10 @@ def blocks_of(page: str) -> tuple[list[Block], list[Container]]:
         if name not in CONTAINERS:
             continue
         if tag[2]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            opened.close(name)
         else:
-            containers.append(Container(stack[-1][1], mark_of(name, tag[4])))
-            stack.append((name, len(containers) - 1))
+            containers.append(Container(opened.stack[-1][1], mark_of(name, tag[4])))
+            opened.open(name, len(containers) - 1)
     parts.append(page[at:])
     close()
     return out, containers
@@ -250,7 +272,8 @@ def blocks_of(page: str) -> tuple[list[Block], list[Container]]:
 def content_cost(block: Block, container_cost: float) -> float:
     """Log-odds that a block is content: its capacity from the source, or to the sink if negative."""
     length = len(block.text)
-    score = BASE + LINKED * min(1.0, block.linked / length) + LONG * min(1.0, length / 200)
+    linked = LINKED_IN_CONTENT if container_cost == IN_CONTENT else LINKED
+    score = BASE + linked * min(1.0, block.linked / length) + LONG * min(1.0, length / 200)
     if block.text[-1] in ".!?:;\"')”»…":
         score += SENTENCE
     return score + container_cost
@@ -260,7 +283,8 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
     """Which nodes stay with the source in a minimum cut.
 
     A positive cost is a node's capacity from the source, a negative one its capacity to the
-    sink.  Flow is pushed along shortest paths until none is left.
+    sink.  Each round measures all distances from the source, then pushes flow along shortest
+    paths until none of this length is left.
     """
     left = list(costs)
     near: list[dict[int, float]] = [{} for _ in costs]
@@ -269,28 +293,38 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
         near[b][a] = near[b].get(a, 0.0) + capacity
     tiny = 1e-9
     while True:
-        came = {i: -1 for i, c in enumerate(left) if c > tiny}
-        queue, sink = deque(came), -1
+        sources = [i for i, c in enumerate(left) if c > tiny]
+        distance = dict.fromkeys(sources, 0)
+        queue, reached = deque(sources), False
         while queue:
             i = queue.popleft()
-            if left[i] < -tiny:
-                sink = i
-                break
+            reached = reached or left[i] < -tiny
             for j, capacity in near[i].items():
-                if capacity > tiny and j not in came:
-                    came[j] = i
+                if capacity > tiny and j not in distance:
+                    distance[j] = distance[i] + 1
                     queue.append(j)
-        if sink < 0:
-            return [i in came for i in range(len(costs))]
-        path = [sink]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(-left[sink], left[path[-1]], *(near[b][a] for a, b in zip(path, path[1:])))
-        left[sink] += flow
-        left[path[-1]] -= flow
-        for a, b in zip(path, path[1:]):
-            near[b][a] -= flow
-            near[a][b] += flow
+        if not reached:
+            return [i in distance for i in range(len(costs))]
+        untried = {i: iter(list(near[i])) for i in distance}  # each edge is tried once a round
+        for source in sources:
+            path = [source]
+            while path and left[source] > tiny:
+                i = path[-1]
+                if left[i] < -tiny:
+                    flow = min(-left[i], left[source], *(near[a][b] for a, b in zip(path, path[1:])))
+                    left[i] += flow
+                    left[source] -= flow
+                    for a, b in zip(path, path[1:]):
+                        near[a][b] -= flow
+                        near[b][a] += flow
+                    full = next((k for k, (a, b) in enumerate(zip(path, path[1:])) if near[a][b] <= tiny), len(path) - 1)
+                    del path[full + 1:]
+                    continue
+                step = next((j for j in untried[i] if near[i][j] > tiny and distance[j] == distance[i] + 1), None)
+                if step is None:
+                    path.pop()
+                else:
+                    path.append(step)
 
 
 def main_text(page: str | None) -> str:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 from riskframe.llm.main_text import blocks_of, extract_main_text, main_text, minimum_cut
 from riskframe.llm.url_filter import filter_urls
@@ -116,6 +117,30 @@ def test_elements_that_are_never_closed():
     assert main_text("<article>A.<template><div>no<p>no</div><template>no</template>no</template></article>") == "A."
 
 
+def test_quotes_that_begin_no_value():
+    for tag in ('<img alt="5"" src="x">', "<img alt=it's src=x>", '<img alt="a > b">', "<a title='x' \"y>"):
+        assert main_text(f"<article><p>Before it.</p>{tag}<p>After it, it's all there.</p></article>") == "Before it.\n\nAfter it, it's all there."
+
+
+def test_sources_listed_in_an_article_stay():
+    links = "".join(f'<li><a href="/{i}">A source, number {i}</a></li>' for i in range(4))
+    article = "<p>The text of the article, which names its sources.</p>" * 3
+    assert main_text(f"<article>{article}<ul>{links}</ul></article><nav><ul>{links}</ul></nav>").count("A source") == 4
+
+
+def test_time_grows_with_the_size_of_the_page():
+    parts = {"blocks": "<p>A sentence of the article.</p><p><a href='x'>link</a></p><div class='ad'>x</div>", "end tags": "<div></p></section></b>",
+             "unended": "<a ", "quotes": "<a b=\"c' ", "unclosed": "<ul><li><select>"}
+    for name, part in parts.items():
+        times = []
+        for size in (100_000, 400_000):
+            page = "<article>" + part * (size // len(part))
+            began = time.process_time()
+            main_text(page)
+            times.append(time.process_time() - began)
+        assert times[1] < 10 * max(times[0], 0.05), (name, times)
+
+
 def test_odd_pages(frame):
     long_page = "<article>" + "<p>A sentence of the article, one of many.</p>" * 3000
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "</p></p>< b <!-- "), (5, "u", long_page), (5, "u", long_page), (None, "u", PAGE)]
