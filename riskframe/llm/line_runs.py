@@ -119,5 +119,5 @@ def delete_copied_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     kept = F.filter(F.split(text, "\n"), lambda _, at: ~F.exists("runs", lambda r: at.between(r["start"], r["end"])))
     cleaned = F.when(F.col("runs").isNull(), text).otherwise(F.array_join(kept, "\n"))
     deleted = F.coalesce(F.aggregate("runs", F.lit(0), lambda n, r: n + r["end"] - r["start"] + 1), F.lit(0))
-    columns = [cleaned.alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "deleted_lines"]
+    columns = [cleaned.alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != "deleted_lines"]
     return joined.select(*columns, deleted.alias("deleted_lines"))

@@ -7,7 +7,8 @@ gives the same mixture on any cluster.  A rate above ``PART_RATE`` is drawn in e
 whose sum has the wanted distribution, so the table of probabilities stays short at any
 rate.  The copies are then dealt out in random order over all partitions.
 
-A null source is a source of its own; a null text has size 0.  Rows that are equal in
+A null source is a source of its own; a null text has size 0.  A source that has no text at all
+has the rate 1, unless given weights leave it out.  Rows that are equal in
 ``doc_id`` and text are drawn alike.  An empty table gives an empty mixture.
 """
 
@@ -47,7 +48,7 @@ def repetition_rates(docs: DataFrame, source: str, size: Column, weights: Mappin
                      temperature: float) -> DataFrame:
     """Each source's mean repetition rate, the parts it is drawn in and their distribution."""
     sizes = docs.select(F.col(f"`{source}`").alias("mixed_source"), size.alias("size")).groupBy("mixed_source").agg(
-        F.sum("size").cast("double").alias("size")).where("size > 0")
+        F.sum("size").cast("double").alias("size"))
     if weights is None:
         weight = F.pow("size", F.lit(temperature))
     else:
@@ -56,6 +57,8 @@ def repetition_rates(docs: DataFrame, source: str, size: Column, weights: Mappin
     weighed = sizes.withColumn("weight", weight)
     totals = weighed.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
     rate = F.when(F.col("all_weight") > 0, F.col("weight") / F.col("all_weight") * F.col("all_size") / F.col("size")).otherwise(0.0)
+    # a source without any text has no size to scale, so its documents stay as they are
+    rate = F.when(F.col("size") > 0, rate).otherwise(F.lit(1.0) if weights is None else (F.col("weight") > 0).cast("double"))
     return (weighed.join(F.broadcast(totals)).withColumn("rate", rate)  # one row of totals
             .withColumn("parts", F.greatest(F.ceil(F.col("rate") / PART_RATE), F.lit(1)))
             .withColumn("chances", cumulative_poisson(F.col("rate") / F.col("parts")))
@@ -84,6 +87,6 @@ def mix_sources(docs: DataFrame, source: str = "source", weights: Mapping[str, f
               # copies are numbered across the parts in turn
               .withColumn("number", (F.col("turn") - 1) * F.col("parts") + F.col("part")))
     place = F.xxhash64(F.lit(seed + 1), F.col("identity"), F.col("number"))
-    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c != "copy"]
+    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != "copy"]
     return (copies.select("row", "number", place.alias("place")).repartition("place").sortWithinPartitions("place")
             .select(*kept, F.col("number").alias("copy")))

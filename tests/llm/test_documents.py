@@ -123,6 +123,16 @@ def test_mixture_reaches_target_weights(frame):
     assert again == counts
 
 
+def test_sources_without_text_stay(frame):
+    rows = [(1, "", "empty", 5), (2, None, "empty", 5), (3, "some text", "full", 5), (4, "", None, 5)]
+    table = frame(rows, "doc_id long, text string, source string, Copy int")
+    assert {r["doc_id"] for r in mix_sources(table, seed=2).collect()} <= {1, 2, 3, 4}
+    many = frame([(i, None, "empty", 5) for i in range(2000)], "doc_id long, text string, source string, Copy int")
+    for mixed in (mix_sources(many), mix_sources(many, weights={"empty": 1.0})):
+        assert 1800 < mixed.count() < 2200
+    assert mix_sources(many, weights={"full": 1.0}).count() == 0
+
+
 def test_mixture_of_odd_tables(docs):
     assert mix_sources(docs(ODD_TEXTS).limit(0)).count() == 0
     copies = Counter((r["doc_id"], r["copy"]) for r in mix_sources(docs(ODD_TEXTS * 5)).collect())
