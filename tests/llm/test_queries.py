@@ -44,6 +44,17 @@ def test_pipeline_tells_documents_without_or_with_shared_ids_apart(spark, frame)
     assert sorted(r["text"] for r in single.collect()) == sorted(good)
 
 
+def test_pipeline_stages_on_empty_tables_and_clashing_columns(frame):
+    schema = "doc_id long, text string, source string, n_chars long, key string, Copy int, Deleted_Lines int"
+    text = " ".join(f"w{j}" for j in range(80))  # made up, long enough for the quality rules
+    docs = frame([(1, text, "a", 1, "kept", 7, 8)], schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(docs.sparkSession, docs.limit(0), "").count() == 0
+        if name != "source mixing":  # draws the only document any number of times
+            docs = stage(docs.sparkSession, docs, "").checkpoint()
+        assert [tuple(r)[4:] for r in docs.collect()] == [("kept", 7, 8)] and docs.columns[4:] == ["key", "Copy", "Deleted_Lines"]
+
+
 def test_line_runs_of_documents_without_an_id(spark, frame):
     passage = "\n".join(" ".join(f"v{i}x{j}" for j in range(10)) for i in range(7))
     docs = frame([(None, passage + "\nfirst"), (3, passage + "\nsecond")], "doc_id long, text string")

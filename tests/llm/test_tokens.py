@@ -6,10 +6,11 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from riskframe.llm.language_model import PRIOR, score_documents
+from riskframe.llm.language_model import PRIOR, Tokens, score_documents
 from riskframe.llm.subwords import decode_documents, encode_documents
 from riskframe.llm.token_files import count_document_tokens
 
@@ -43,13 +44,14 @@ def test_repeated_long_rows_keep_their_chunks(frame, model_file):
 
 
 def tokens(text):
-    return [*(text or "").lower().split(), "</s>"]
+    lowered = (text or "").encode().lower()  # A-Z only
+    return [*(w.decode() for w in lowered.split()), "</s>"]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_language_model_equals_brute_force(docs, order):
+@pytest.mark.parametrize("order,block_chars", [(1, 10 ** 7), (2, 300), (3, 10 ** 7), (3, 100), (4, 300)])
+def test_language_model_equals_brute_force(docs, order, block_chars):
     rng = random.Random(3)
-    made = [None, "", *(" ".join(rng.choices("a b c d e f g".split(), k=rng.randint(1, 30))) for _ in range(40)), "new words here", "A b"]
+    made = [None, "", *(" ".join(rng.choices("a b c d e f g".split(), k=rng.randint(1, 30))) for _ in range(40)), "new words here", "A b", " \t a\x0bb\x1c \x0c\r", "É é\xa0a  b "]
     learnt = [tokens(t) for i, t in enumerate(made, 1) if crc32(str(i).encode()) % 7 != 2]
     single = Counter(t for ts in learnt for t in ts)
     seen = Counter((t,) for ts in learnt for t in ts)
@@ -67,7 +69,7 @@ def test_language_model_equals_brute_force(docs, order):
             return chance(word)
         return (seen[*context, word] + PRIOR * chance_after(context[1:], word)) / (seen[context] + PRIOR)
 
-    found = {r["doc_id"]: r for r in score_documents(docs(made), order).collect()}
+    found = {r["doc_id"]: r for r in score_documents(docs(made), order, block_chars).collect()}
     for i, text in enumerate(made, 1):
         ts = tokens(text)
         score = sum(math.log10(chance_after(("</s>", *ts)[max(0, k - order + 2):k + 1] if order > 1 else (), t)) for k, t in enumerate(ts))
@@ -81,6 +83,15 @@ def test_language_model_equals_brute_force(docs, order):
     assert score_documents(docs(made).limit(0)).count() == 0
 
 
+def test_slices_have_the_same_tokens():
+    made = ["A  é b", None, "漢 c", "", " É d\n"] * 400
+    texts = pa.array(made)
+    for start in (0, 3, 1500):
+        part = Tokens(list(range(500)), texts.slice(start, 500))
+        assert part.sizes.tolist() == [len(tokens(t)) for t in made[start:start + 500]]
+        assert (part.word == Tokens(list(range(500)), pa.array(made[start:start + 500])).word).all()
+
+
 def test_model_beats_unigrams_on_held_out_documents(spark, sf_dir):
     scored = score_documents(spark.read.parquet(f"{sf_dir}/documents.parquet")).where("held_out").selectExpr(
         "sum(score) / sum(n_tokens) score", "sum(base_score) / sum(n_tokens) base").first()
