@@ -3,7 +3,7 @@
 Subpackages:
 
 * ``sources``   - readers and writers: credit tables, CSV exports, scan drop folders,
-                  partitioned append, snapshot upsert, typed stage files.
+                  partitioned append, upsert, typed stage files.
 * ``functions`` - column expressions shared by the operators (null-safe ratios, flags,
                   delinquency levels, seeded hash split).
 * ``operators`` - DataFrame -> DataFrame building blocks: cleaning, encoding, feature
