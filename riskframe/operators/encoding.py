@@ -147,8 +147,22 @@ def one_hot_long(df: DataFrame, levels: dict[str, list[str]], key: str) -> DataF
 
 
 def encode_table(df: DataFrame) -> tuple[DataFrame, dict, dict]:
-    """Binary-encode the two-valued text columns, one-hot encode the others."""
-    codes = fit_binary_codes(df)
-    binary = encode_binary(df, codes)
-    levels = fit_one_hot(binary, [c for c in _text_cols(binary)])
-    return one_hot(binary, levels), codes, levels
+    """Binary-encode the two-valued text columns, one-hot encode the others.
+
+    One pass finds the values of all text columns, from which both encoders follow.
+    """
+    cols = _text_cols(df)
+    values = {c: set() for c in cols}
+    if cols:
+        for r in df.select(*[F.col(c) for c in cols]).unpivot([], cols, "column_name", "value").distinct().collect():
+            values[r["column_name"]].add(r["value"])
+    codes, levels = {}, {}
+    for c, found in values.items():
+        known = sorted(found - {None})
+        if len(found) > 2:
+            levels[c] = known
+        elif len(known) == 2:
+            codes[c] = BinaryCode(c, *known, False)
+        else:
+            codes[c] = BinaryCode(c, known[0] if known else None, None, len(found) == 2)
+    return one_hot(encode_binary(df, codes), levels), codes, levels

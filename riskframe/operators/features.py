@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import days_past_due, flag, previous_threshold, ratio, status_level
 from riskframe.operators.relational import lag_diff
+from riskframe.operators.rollups import NO_MEANS, TwoStepMeans, quoted
 
 KEY = "SK_ID_CURR"
 
@@ -56,14 +57,19 @@ def _windowed_sum(in_window, value):
     return F.sum(F.when(in_window, F.coalesce(value, F.lit(0))))
 
 
+def recent_prolongations(period: int = 30) -> Column:
+    """Aggregate over an applicant's external loans: prolongations of those opened in the last ``period`` days."""
+    recent = F.col("DAYS_CREDIT") >= F.lit(-period)
+    return _windowed_sum(recent, F.col("CNT_CREDIT_PROLONG")).cast("double").alias(f"last_{period}_CNT_CREDIT_PROLONG_sum")
+
+
 def bureau_features(bureau: DataFrame, period: int = 30) -> DataFrame:
     """Past-loan count, total debt and credit, and recent prolongations per applicant."""
-    recent = F.col("DAYS_CREDIT") >= F.lit(-period)
     return bureau.groupBy(KEY).agg(
         F.count("DAYS_CREDIT").alias("bureau_number_of_past_loans"),
         F.coalesce(F.sum("AMT_CREDIT_SUM_DEBT"), F.lit(0.0)).alias("bureau_total_customer_debt"),
         F.coalesce(F.sum("AMT_CREDIT_SUM"), F.lit(0.0)).alias("bureau_total_customer_credit"),
-        _windowed_sum(recent, F.col("CNT_CREDIT_PROLONG")).cast("double").alias(f"last_{period}_CNT_CREDIT_PROLONG_sum"),
+        recent_prolongations(period),
     )
 
 
@@ -121,6 +127,11 @@ def category_shares(application: DataFrame, histories: dict[str, DataFrame]) ->
         "SK_ID_CURR", "table_name", "column_name", "category", "share")
 
 
+def refused(prev: DataFrame, out: str) -> DataFrame:
+    """Adds 1.0 for refused applications and 0.0 for all others."""
+    return prev.withColumn(out, flag(F.col("NAME_CONTRACT_STATUS") == F.lit("Refused")).cast("double"))
+
+
 def previous_application_features(prev: DataFrame) -> DataFrame:
     """Latest named sales channel and share of refused earlier applications.
 
@@ -130,10 +141,9 @@ def previous_application_features(prev: DataFrame) -> DataFrame:
     d = F.col("DAYS_DECISION")
     order = F.when(F.col("CHANNEL_TYPE").isNotNull(),
                    F.struct(d.isNull().alias("n"), F.coalesce(d, F.lit(0.0)).alias("d"), F.col("SK_ID_PREV").alias("p")))
-    return prev.groupBy(KEY).agg(
+    return refused(prev, "_refused").groupBy(KEY).agg(
         F.max_by("CHANNEL_TYPE", order).alias("previous_application_channel_type"),
-        F.avg(flag(F.col("NAME_CONTRACT_STATUS") == F.lit("Refused")).cast("double"))
-        .alias("previous_application_fraction_of_refused_applications"),
+        F.avg("_refused").alias("previous_application_fraction_of_refused_applications"),
     )
 
 
@@ -147,8 +157,8 @@ def card_balance_monthly_diff(cards: DataFrame) -> DataFrame:
     return lag_diff(rows, KEY, CARD_ORDER, "AMT_BALANCE", "balance_diff")
 
 
-def credit_card_features(cards: DataFrame) -> DataFrame:
-    """Seven card features per applicant from cleaned card statements.
+def credit_card_features(cards: DataFrame, means: TwoStepMeans = NO_MEANS) -> DataFrame:
+    """Seven card features per applicant from cleaned card statements, after ``means`` of the same rows.
 
     Two aggregation levels, (applicant, card) then applicant, so a per-card
     maximum can be summed and the monthly differences' sum and count travel
@@ -159,6 +169,7 @@ def credit_card_features(cards: DataFrame) -> DataFrame:
         F.max("CNT_INSTALMENT_MATURE_CUM").alias("_mature"),
         F.sum("AMT_DRAWINGS_ATM_CURRENT").alias("_atm"),
         F.sum("AMT_DRAWINGS_CURRENT").alias("_draw"),
+        *means.by_loan,
     )
     per_card_diffs = diffs.groupBy(KEY, "SK_ID_PREV").agg(
         F.sum("balance_diff").alias("_diff_sum"), F.count("balance_diff").alias("_diff_n"))
@@ -170,9 +181,11 @@ def credit_card_features(cards: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_draw"), F.lit(0.0)).alias("credit_card_drawings_total"),
         F.sum("_diff_sum").alias("_ds"),
         F.sum("_diff_n").alias("_dn"),
+        *means.by_applicant,
     )
     return agg.select(
         KEY,
+        *[quoted(c) for c in means.names],
         F.col("credit_card_total_installments").cast("double").alias("credit_card_total_installments"),
         F.col("credit_card_number_of_loans").cast("bigint").alias("credit_card_number_of_loans"),
         ratio("credit_card_total_installments", "credit_card_number_of_loans").alias("credit_card_installments_per_loan"),
@@ -183,9 +196,10 @@ def credit_card_features(cards: DataFrame) -> DataFrame:
     )
 
 
-def pos_cash_features(pos: DataFrame, period: int = 12) -> DataFrame:
+def pos_cash_features(pos: DataFrame, period: int = 12, means: TwoStepMeans = NO_MEANS) -> DataFrame:
     """Late months and days past due: in the last ``period`` months, and over the
-    whole life of loans that still report in the table-wide latest month.
+    whole life of loans that still report in the table-wide latest month; ``means``
+    of the same rows come first.
 
     Rows are first summarised per (applicant, loan) with partial aggregation;
     a loan is "latest" when any of its summaries reaches the global maximum
@@ -201,6 +215,7 @@ def pos_cash_features(pos: DataFrame, period: int = 12) -> DataFrame:
         F.sum(flag(late)).alias("_all_late"),
         F.sum(F.coalesce(F.col("SK_DPD"), F.lit(0))).alias("_all_dpd"),
         F.max("MONTHS_BALANCE").alias("_max_month"),
+        *means.by_loan,
     )
     latest_month = pos.agg(F.max("MONTHS_BALANCE")).scalar()
     is_latest = F.max(F.col("_max_month")).over(Window.partitionBy("SK_ID_PREV")) == latest_month
@@ -211,10 +226,12 @@ def pos_cash_features(pos: DataFrame, period: int = 12) -> DataFrame:
         F.sum("_w_dpd").alias("_w_dpd"),
         F.sum(F.when(F.col("_latest"), F.col("_all_late"))).alias("_l_late"),
         F.sum(F.when(F.col("_latest"), F.col("_all_dpd"))).alias("_l_dpd"),
+        *means.by_applicant,
     )
     has_window = F.col("_w_rows").isNotNull()
     return agg.select(
         KEY,
+        *[quoted(c) for c in means.names],
         F.when(has_window, F.col("_w_late")).cast("bigint").alias(f"pos_cash_paid_late_{period}_cnt"),
         F.when(has_window, F.col("_w_dpd")).cast("bigint").alias(f"SK_DPD_{period}_sum"),
         F.col("_l_late").cast("bigint").alias("pos_cash_paid_late_last_cnt"),
@@ -228,8 +245,9 @@ def installment_days_past_due(inst: DataFrame) -> DataFrame:
     return inst.select("*", dpd.alias("DPD"), dbd.alias("DBD"))
 
 
-def installment_features(inst: DataFrame, period: int = 30, count_flagged: bool = False) -> DataFrame:
-    """Signed days late and amount overpaid over instalments due in the last ``period`` days.
+def recent_payments(period: int = 30, count_flagged: bool = False) -> list[Column]:
+    """Aggregates over an applicant's payments: signed days late and amount overpaid over
+    instalments due in the last ``period`` days.
 
     The two ``_cnt`` columns count window rows; ``count_flagged=True`` counts only
     late (resp. overpaid) rows instead.
@@ -242,21 +260,18 @@ def installment_features(inst: DataFrame, period: int = 30, count_flagged: bool
         over_cnt = F.sum(F.when(w, flag(over > 0)))
     else:
         late_cnt = over_cnt = F.sum(F.when(w, F.lit(1)))
-    agg = inst.groupBy(KEY).agg(
-        F.sum(F.when(w, F.lit(1))).alias("_n"),
-        F.sum(F.when(w, late)).alias("_late"),
-        F.sum(F.when(w, over)).alias("_over"),
-        late_cnt.alias("_late_cnt"),
-        over_cnt.alias("_over_cnt"),
-    )
-    some = F.col("_n").isNotNull()
-    return agg.select(
-        KEY,
-        F.when(some, F.coalesce(F.col("_late"), F.lit(0.0))).cast("double").alias(f"installment_paid_late_{period}_sum"),
-        F.when(some, F.coalesce(F.col("_over"), F.lit(0.0))).cast("double").alias(f"installment_paid_over_{period}_sum"),
-        F.col("_late_cnt").cast("bigint").alias(f"installment_paid_late_{period}_cnt"),
-        F.col("_over_cnt").cast("bigint").alias(f"installment_paid_over_{period}_cnt"),
-    )
+    some = F.count_if(w) > 0
+    return [
+        F.when(some, F.coalesce(F.sum(F.when(w, late)), F.lit(0.0))).cast("double").alias(f"installment_paid_late_{period}_sum"),
+        F.when(some, F.coalesce(F.sum(F.when(w, over)), F.lit(0.0))).cast("double").alias(f"installment_paid_over_{period}_sum"),
+        late_cnt.cast("bigint").alias(f"installment_paid_late_{period}_cnt"),
+        over_cnt.cast("bigint").alias(f"installment_paid_over_{period}_cnt"),
+    ]
+
+
+def installment_features(inst: DataFrame, period: int = 30, count_flagged: bool = False) -> DataFrame:
+    """One row per applicant with the aggregates of :func:`recent_payments`."""
+    return inst.groupBy(KEY).agg(*recent_payments(period, count_flagged))
 
 
 def latest_month_rows(pos: DataFrame) -> DataFrame:

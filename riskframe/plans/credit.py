@@ -202,27 +202,27 @@ def feature_table(tables: dict[str, DataFrame]) -> DataFrame:
     timing, mean rollups of every history table, and the crafted features.
 
     Histories are encoded before they are rolled up, so the mean of a category's
-    indicator is its share among the applicant's rows.
+    indicator is its share among the applicant's rows.  Each history is aggregated
+    once, for its means and its crafted features together.
     """
     app = cleaning.clean_application(tables["application"])
     encoded, _, _ = encoding.encode_table(app)
     renewal = features.application_renewal_features(app).drop("income_per_person")
     ratios = features.application_ratios(app)
-    bureau = cleaning.clean_bureau(tables["bureau"])
-    cards = cleaning.clean_credit_card(tables["credit_card_balance"])
-    prev = cleaning.clean_previous_application(tables["previous_application"])
+    bureau = encoded_history(cleaning.clean_bureau(tables["bureau"]))
+    cards = encoded_history(cleaning.clean_credit_card(tables["credit_card_balance"]))
+    pos = encoded_history(tables["pos_cash_balance"])
+    prev = encoded_history(features.refused(cleaning.clean_previous_application(tables["previous_application"]), "_refused"))
     inst = features.installment_days_past_due(tables["installment_payments"])
     blocks = [
         ratios,
         renewal,
-        rollups.mean_rollup(encoded_history(bureau), "b_", "b_buro_count").join(
-            features.bureau_features(tables["bureau"], 30).select(KEY, "last_30_CNT_CREDIT_PROLONG_sum"), KEY, "full"),
-        rollups.mean_rollup(encoded_history(cards), "cc_bal_", "cc_bal_SK_ID_PREV").join(features.credit_card_features(cards), KEY, "full"),
-        rollups.mean_rollup(encoded_history(tables["pos_cash_balance"]), "pos_", "pos_SK_ID_PREV").join(
-            features.pos_cash_features(tables["pos_cash_balance"], 12), KEY, "full"),
-        rollups.mean_rollup(inst, "i_", "i_SK_ID_PREV").join(features.installment_features(inst, 30), KEY, "full"),
-        rollups.mean_rollup(encoded_history(prev), "p_", "p_SK_ID_PREV").join(features.previous_application_features(prev)
-                                                             .drop("previous_application_channel_type"), KEY, "full"),
+        rollups.mean_rollup(bureau, "b_", "b_buro_count", extra=[features.recent_prolongations(30)]),
+        features.credit_card_features(cards, rollups.two_step_means(cards, "cc_bal_", "cc_bal_SK_ID_PREV")),
+        features.pos_cash_features(pos, 12, rollups.two_step_means(pos, "pos_", "pos_SK_ID_PREV")),
+        rollups.mean_rollup(inst, "i_", "i_SK_ID_PREV", extra=features.recent_payments(30)),
+        rollups.mean_rollup(prev, "p_", "p_SK_ID_PREV", exclude=["_refused"], extra=[
+            F.avg("_refused").alias("previous_application_fraction_of_refused_applications")]),
     ]
     out = encoded
     for block in blocks:
