@@ -28,7 +28,17 @@ def lag_diff(df: DataFrame, key: str, order_cols: list[str], value: str, out: st
              partitions: int | None = None) -> DataFrame:
     """``value`` minus the previous row's ``value`` within ``key``, ordered by ``order_cols``.
 
-    NULL on a key's first row or when either value is NULL.  Skew-safe: rows are
+    NULL on a key's first row or when either value is NULL.
+    """
+    paired = previous_value(df, key, order_cols, value, "_before", partitions)
+    return paired.select(*df.columns, (F.col(value) - F.col("_before")).alias(out))
+
+
+def previous_value(df: DataFrame, key: str, order_cols: list[str], value: str, out: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Adds the previous row's ``value`` within ``key``, ordered by ``order_cols``.
+
+    NULL on a key's first row.  Skew-safe: rows are
     range-partitioned on (key, order columns), so one hot key is split over
     several balanced partitions; each range partition is then windowed on its
     own, and a partition's first row takes the previous partition's last row
@@ -52,7 +62,7 @@ def lag_diff(df: DataFrame, key: str, order_cols: list[str], value: str, out: st
     joined = local.join(F.broadcast(boundary), "_part", "left")
     prev = (F.when(F.col("_rn") > 1, F.when(F.col("_prev_key") == F.col(key), F.col("_prev_value")))
             .otherwise(F.when(F.col("_before.k") == F.col(key), F.col("_before.v"))))
-    return joined.select(*df.columns, (F.col(value) - prev).alias(out))
+    return joined.select(*df.columns, prev.alias(out))
 
 
 def prefix_columns(df: DataFrame, prefix: str, keep=()) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import cleaning, encoding, features, profiling, rollups
+from riskframe.operators import cleaning, encoding, features, profiling, rollups, settlement
 from riskframe.session import work_path
 from riskframe.sources.stages import save_stage
 from riskframe.sources.tables import CREDIT_TABLES, HISTORY_TABLES, KEY, LABEL, load_credit_tables, read_table
@@ -122,6 +122,11 @@ def installment_dpd(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.installment_days_past_due(_t(spark, data_dir, "installment_payments"))
 
 
+def instalments_settled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalments paid in several parts put together: settled when, how late, and what is unpaid."""
+    return settlement.installment_settlement(_t(spark, data_dir, "installment_payments"))
+
+
 def credit_types_per_applicant(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.count_distinct_credit_types(_t(spark, data_dir, "bureau"))
 
@@ -330,6 +335,20 @@ def nan_free(table: str) -> str:
     return f"SELECT * REPLACE ({', '.join(f'CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}' for c in floating)}) FROM {table}"
 
 
+INSTALMENTS_SETTLED_SQL = f"""
+WITH p AS (SELECT *, concat_ws('|', SK_ID_PREV, SK_ID_CURR, coalesce(NUM_INSTALMENT_VERSION::text, '-'), coalesce(NUM_INSTALMENT_NUMBER::text, '-'),
+             coalesce(DAYS_INSTALMENT::text, '-'), coalesce(AMT_INSTALMENT::text, '-')) AS k FROM ({nan_free('installment_payments')})),
+days AS (SELECT DISTINCT k, DAYS_ENTRY_PAYMENT AS day, AMT_INSTALMENT AS due FROM p WHERE DAYS_ENTRY_PAYMENT IS NOT NULL),
+reached AS (SELECT k, day FROM days JOIN p USING (k) WHERE DAYS_ENTRY_PAYMENT <= day
+            GROUP BY k, day, due HAVING sum(coalesce(AMT_PAYMENT, 0)) >= due - 0.005),
+settled AS (SELECT k, min(day) AS settled_day FROM reached GROUP BY k),
+paid AS (SELECT k, SK_ID_PREV, SK_ID_CURR, NUM_INSTALMENT_VERSION, NUM_INSTALMENT_NUMBER, DAYS_INSTALMENT, AMT_INSTALMENT,
+           sum(coalesce(AMT_PAYMENT, 0)) AS paid FROM p GROUP BY ALL)
+SELECT * EXCLUDE (k), settled_day - DAYS_INSTALMENT AS days_late,
+  CASE WHEN AMT_INSTALMENT - paid < 0.005 THEN 0 ELSE AMT_INSTALMENT - paid END AS unpaid
+FROM paid LEFT JOIN settled USING (k)
+"""
+
 CLEAN_APPLICATION_SQL = f"""
 WITH a AS ({nan_free('application')})
 SELECT * REPLACE (nullif(CODE_GENDER, 'XNA') AS CODE_GENDER, nullif(ORGANIZATION_TYPE, 'XNA') AS ORGANIZATION_TYPE,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.operators import parcels
 from riskframe.sources import dropfiles
 
 MILESTONE_KEY = ("order_id", "type")
@@ -57,5 +58,10 @@ def parcel_milestone_upsert(spark: SparkSession, folder: str, table_path: str) -
     return merged.select("order_id", "type", "time", "info", "stationName")
 
 
+def station_leg_times(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
+    """Time from each station to the next over all parcels of the upserted drop files."""
+    return parcels.station_leg_times(dropfiles.upsert_folder(spark, folder, table_path))
+
+
 def parcel_latest_scan(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
     return dropfiles.latest_scan_per_parcel(dropfiles.upsert_folder(spark, folder, table_path))

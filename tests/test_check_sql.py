@@ -25,6 +25,7 @@ CASES = [
     (credit.installment_summary, credit.INSTALLMENT_FEATURES_SQL),
     (credit.installment_dpd, credit.INSTALLMENT_DPD_SQL),
     (credit.latest_month_pos, credit.LATEST_MONTH_POS_SQL),
+    (credit.instalments_settled, credit.INSTALMENTS_SETTLED_SQL),
     (credit.credit_types_per_applicant, credit.COUNT_DISTINCT_CREDIT_TYPES_SQL),
     (credit.bureau_rollup, credit.BUREAU_ROLLUP_SQL),
     (credit.installment_rollup, credit.INSTALLMENT_ROLLUP_SQL),
