@@ -122,7 +122,7 @@ def edge_bin(x: Column, cuts: list[float]) -> Column:
     return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= x)) if cuts else F.lit(0)
 
 
-def _bin_key_table(bins: dict[str, FeatureBins], num_counts: DataFrame | None, txt_counts: DataFrame | None) -> DataFrame:
+def count_by_bin(bins: dict[str, FeatureBins], num_counts: DataFrame | None, txt_counts: DataFrame | None) -> DataFrame:
     """``(feature, bin_kind, bin_value, bin_text, bad, good)`` from the value-count tables."""
     parts = []
     if num_counts is not None:
@@ -227,7 +227,7 @@ def woe_table(df: DataFrame, features: list[str], label: str, n_bins: int = 10,
     """Fitted bins and the per-bin table ``(feature, bin_kind, bin_value, bin_text, bad, good, woe)``,
     left distributed (a text feature may have any number of value bins)."""
     bins, num_counts, txt_counts = fit_bins(df, features, label, n_bins, max_value_bins)
-    counts = _bin_key_table(bins, num_counts, txt_counts)
+    counts = count_by_bin(bins, num_counts, txt_counts)
     totals = df.agg(F.count_if(F.col(label) == 1).alias("B"), F.count_if(F.col(label) == 0).alias("G"))
     table = woe_columns(counts, totals.select("B").scalar(), totals.select("G").scalar())
     return bins, table.select("feature", "bin_kind", "bin_value", "bin_text", "bad", "good", "_b", "_g", "woe")

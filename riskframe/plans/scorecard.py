@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import chimerge, metrics, models, selection
+from riskframe.operators import chimerge, cleaning, metrics, models, selection
+from riskframe.operators.drift import feature_drift
 from riskframe.operators.stepwise import forward_select
 from riskframe.operators.woe import WoeModel, fit_woe, information_value, top_bottom
 from riskframe.plans.credit import save_crafted_features
 from riskframe.plans.modelling import with_split
 from riskframe.session import work_path
-from riskframe.sources.stages import save_stage
+from riskframe.sources.stages import load_stage, save_stage
 from riskframe.sources.tables import KEY, LABEL, read_table
 
 
@@ -38,6 +39,16 @@ def top_bottom_iv(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_bottom(application_information_value(spark, data_dir), 10)
 
 
+def applicant_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shift of every applicant column and crafted feature from the training to the test applicants."""
+    app = cleaning.clean_application(read_table(spark, data_dir, "application"))
+    crafted = spark.read.parquet(save_crafted_features(spark, data_dir)).drop(LABEL)
+    features = [c for c in dict.fromkeys([*app.columns, *crafted.columns]) if c not in (KEY, LABEL)]
+    applicants = with_split(app.join(crafted.drop(*[c for c in app.columns if c != KEY]), KEY))
+    path = save_stage(applicants.select(*features, (F.col("split") == "test").alias("is_new")), work_path(spark, "drift_input"))
+    return feature_drift(load_stage(spark, path), features, "is_new")
+
+
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     crafted, feats = _crafted_split(spark, data_dir)
     return selection.drop_sparse(_train(crafted), feats, 0.5)
