@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import metrics
 from riskframe.plans.modelling import compare_models, encode_split, fit_learner, with_split
-from riskframe.plans.selected import plain_names, select_and_encode
+from riskframe.plans.selected import plain_names, points_of, select_and_encode
 
 SCHEMA = "SK_ID_CURR long, TARGET int, signal double, copy double, noise double, sparse double"
 
@@ -54,8 +54,33 @@ def test_selected_features_get_the_training_weights_of_their_bins(spark, split,
     assert metrics.auc(model.score_encoded(made.encoded("test")), "TARGET", "score").first()["auc"] > 0.8
 
 
+def test_points_add_up_to_the_score(spark, split, tmp_path):
+    # two unrelated signals, so that both are kept
+    frame = split.withColumn("second", F.when(F.col("SK_ID_CURR") % 7 > 0, F.col("TARGET") + 3 * F.rand(4)))
+    made = select_and_encode(frame, ["signal", "second"], str(tmp_path / "points"))
+    rows = points_of(made).collect()
+    card = {(r["feature"], r["bin"]): r for r in spark.read.parquet(f"{made.folder}/scorecard").collect()}
+    values = {r["SK_ID_CURR"]: r for r in frame.where("split = 'test'").collect()}
+    assert len(made.features) == 2 and len(rows) == 2 * len(values)
+    by_applicant = {}
+    for r in rows:
+        by_applicant.setdefault(r["SK_ID_CURR"], []).append(r)
+        bin_, x = card[r["feature"], r["bin"]], values[r["SK_ID_CURR"]][r["feature"]]
+        assert r["points"] == bin_["points"] and (x is None) == (r["bin"] == -1)
+        assert x is None or (bin_["from_value"] or -math.inf) <= x < (bin_["to_value"] or math.inf)
+        best = max(b["points"] for (feature, _), b in card.items() if feature == r["feature"])
+        assert r["lost"] == pytest.approx(best - r["points"]) and r["lost"] >= 0
+    for cells in by_applicant.values():
+        p = cells[0]["probability"]
+        assert sum(c["points"] for c in cells) == pytest.approx(cells[0]["score"]) == pytest.approx(600 + 20 * math.log2((1 - p) / (50 * p)))
+        assert [c["reason"] for c in sorted(cells, key=lambda c: (-c["lost"], c["feature"]))] == [1, 2]
+    firsts = spark.createDataFrame([(c[0]["TARGET"], c[0]["probability"]) for c in by_applicant.values()], "TARGET int, score double")
+    assert metrics.auc(firsts, "TARGET", "score").first()["auc"] > 0.8
+
+
 def test_nothing_informative_keeps_no_feature(split, tmp_path):
     made = select_and_encode(split, ["noise"], str(tmp_path / "none"))
+    assert points_of(made).count() == 0
     assert made.features == [] and made.encoded("test").columns == ["SK_ID_CURR", "TARGET"]
 
 
