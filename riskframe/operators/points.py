@@ -58,5 +58,5 @@ def score_points(applicants: DataFrame, scorecard: DataFrame, encoding: WoeModel
     score = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell["points"])
     log_odds = F.lit(math.log(1 / BASE_ODDS)) - (F.col("score") - BASE_POINTS) / FACTOR
     return ranked.withColumn("score", score).select(*keep, "score", F.posexplode("cells").alias("position", "cell")).select(
-        *keep, "cell.feature", "cell.bin", "cell.points", (-F.col("cell.gap")).alias("lost"),
+        *keep, "cell.feature", "cell.bin", "cell.points", (0.0 - F.col("cell.gap")).alias("lost"),
         (F.col("position") + 1).alias("reason"), "score", (1 / (1 + F.exp(-log_odds))).alias("probability"))
