@@ -80,7 +80,8 @@ def linked_prints(prints: DataFrame, max_bits: int) -> DataFrame:
     above = [signed(sum(255 << 8 * p for p in range(max(at) + 1, BYTES))) for at in lists]
     index = prints.select("node", "print", F.posexplode(F.transform(
         F.array(*map(F.lit, masks)), lambda mask: F.col("print").bitwiseAND(mask))).alias("list", "bytes"))
-    left, right = index.alias("l"), index.alias("r")
+    # the lists have many entries for every node, which size estimates overlook: never broadcast them
+    left, right = index.alias("l"), index.hint("merge").alias("r")
     difference = F.col("l.print").bitwiseXOR(F.col("r.print"))
     first_shared = agreeing_bytes(difference.bitwiseOR(F.get(F.array(*map(F.lit, above)), F.col("l.list")))) == least
     return left.join(right, (F.col("l.list") == F.col("r.list")) & (F.col("l.bytes") == F.col("r.bytes"))

@@ -175,6 +175,11 @@ def test_every_link_is_found_once(frame):
         assert sorted(links) == sorted(tuple(sorted(p)) for p in expected)
 
 
+def test_index_of_few_prints_is_not_broadcast(frame):
+    links = linked_prints(frame([(i, i) for i in range(20)], "node long, print long"), 4)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components(frame):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(60)] + [(rng.randint(100, 160), rng.randint(100, 160)) for _ in range(40)] + [(7, 7), (None, 3), (3, 2)]
