@@ -101,7 +101,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
     nodes = printed.groupBy("print").agg(F.min("doc_id").alias("node"))
     components = connected_components(linked_prints(nodes.where("node is not null"), max_bits))
     groups = nodes.join(components, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
-    return printed.join(groups, "print").select(
+    return printed.join(groups.hint("merge"), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
