@@ -6,7 +6,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from riskframe.operators import chimerge, cleaning, encoding, features, metrics
+from riskframe.operators import chimerge, cleaning, encoding, features, metrics, profiling
 from riskframe.operators.ordering import running_totals
 from riskframe.operators.relational import lag_diff
 from riskframe.operators.woe import fit_woe, information_value
@@ -252,3 +252,17 @@ def test_running_totals_keep_null_groups(spark):
     df = spark.createDataFrame([(None, 1.0, 1), (None, 2.0, 2), ("a", 1.0, 5)], "g string, x double, v long")
     out = sorted((r["g"] or "", r["x"], r["cum_v"]) for r in running_totals(df, "x", ["v"], group_cols=["g"]).collect())
     assert out == [("", 1.0, 1), ("", 2.0, 3), ("a", 1.0, 5)]
+
+
+def test_coverage_broadcasts_no_ids(spark):
+    app = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "SK_ID_CURR long, TARGET int")
+    loans = spark.createDataFrame([(1, 10), (2, 20), (9, 90)], "SK_ID_CURR long, SK_ID_BUREAU long")
+    months = spark.createDataFrame([(10,), (10,), (90,)], "SK_ID_BUREAU long")
+    earlier = spark.createDataFrame([(1, 5), (3, 6)], "SK_ID_CURR long, SK_ID_PREV long")
+    paid = spark.createDataFrame([(1, 5), (2, 7), (2, 7)], "SK_ID_CURR long, SK_ID_PREV long")
+    tables = {"application": app, "bureau": loans, "bureau_balance": months, "previous_application": earlier, "installment_payments": paid}
+    pairs = [("bureau", "direct"), ("bureau_balance", "bureau"), ("installment_payments", "direct"), ("installment_payments", "previous_application")]
+    ids = profiling._id_sets(tables, pairs)
+    assert "Broadcast" not in ids._jdf.queryExecution().executedPlan().toString()
+    found = [(r["covered"], r["covered_defaulters"]) for r in profiling.coverage(tables, pairs).collect()]
+    assert found == [(2, 1), (1, 1), (2, 1), (1, 1)]
