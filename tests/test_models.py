@@ -4,12 +4,14 @@ import itertools
 import math
 import random
 import tempfile
+import threading
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import explain, metrics, models
+from riskframe.plans import modelling
 from riskframe.plans.modelling import CreditModel, assign_folds, encode_split, fit_learner, out_of_fold, with_split
 
 
@@ -188,3 +190,18 @@ def test_out_of_fold_scores_every_applicant_once(spark, prepared):
     assert {r["SK_ID_CURR"]: r["split"] for r in rows} == split and len(rows) == 600
     # each fold's encoding has its own weights, as it has not seen the fold's labels
     assert len({str(model.woe.weights) for model in fitted.values()}) == 3
+
+
+def test_folds_are_fitted_side_by_side(spark, monkeypatch):
+    all_three = threading.Barrier(3, timeout=60)
+    fit = modelling.fit_learner
+
+    def fit_together(*args, **options):
+        all_three.wait()
+        return fit(*args, **options)
+
+    monkeypatch.setattr(modelling, "fit_learner", fit_together)
+    prepared = encode_split(with_split(planted(spark)), ["a", "b", "c"])
+    scores, fitted = out_of_fold(prepared, learners=("logistic",), k=3)
+    assert list(fitted) == [("logistic", 1), ("logistic", 2), ("logistic", 3)]
+    assert scores.count() == 400
