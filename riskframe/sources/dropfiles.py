@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.session import remove_work, shared_dir, work_path
+from riskframe.session import shared_dir
 
 SCAN_FIELDS = ("order_id", "time", "info", "stationName", "type")
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -138,16 +138,22 @@ REJECT_SCHEMA = ("order_id string, time string, info string, stationName string,
                  "load_date date, is_line boolean")
 #: Parts of an upsert table whose key has no time.
 KEY_PARTS = 64
+#: Tasks that share the rows of a part; each writes a file.
+PART_SHARES = 8
 
 
-def latest_per_key(rows: DataFrame, order: Column, key: tuple[str, ...] = UPSERT_KEY) -> DataFrame:
+def latest_per_key(rows: DataFrame, order: Column, key: tuple[str, ...] = UPSERT_KEY,
+                   dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """One row per key: the values of the row with the greatest ``order``.
 
+    ``dealt_by`` names columns that follow from the key and by which the rows are partitioned
+    already; then they are not shuffled again.
+
     A grouped ``max_by``: partial aggregation before the shuffle, so a hot key
     costs one small state per task rather than a sorted partition.
     """
     values = [c for c in UPSERT_COLUMNS if c not in key]
-    best = rows.groupBy(*key).agg(F.max_by(F.struct(*values), order).alias("_v"))
+    best = rows.groupBy(*dealt_by, *key).agg(F.max_by(F.struct(*values), order).alias("_v"))
     return best.select(*[F.col(c) if c in key else F.col(f"_v.{c}") for c in UPSERT_COLUMNS])
 
 
@@ -166,16 +172,12 @@ def replace_parts(spark: SparkSession, path: str, schema: str, touched: DataFram
                   merge: Callable[[DataFrame], DataFrame]) -> None:
     """Replace the table's parts that ``touched`` lists by ``merge`` of their present rows.
 
-    The merged rows are staged in full first, so the parts are never written while they are
-    read; then a dynamic partition overwrite puts them in place and leaves all others alone.
+    A dynamic partition overwrite puts the merged rows in place only when all are written, so
+    the parts can be read meanwhile; it leaves all others alone.
     """
     parts = [r[0] for r in touched.distinct().collect()]  # days, or at most KEY_PARTS
-    staged = work_path(spark, "merged-parts")
-    merge(read_parts(spark, path, schema).where(F.col("part").isin(parts))).write.parquet(staged)
-    # rebalancing gives a part few files, and a large part more than one task
-    (spark.read.parquet(staged).hint("rebalance", "part").write.partitionBy("part").mode("overwrite")
+    (merge(read_parts(spark, path, schema).where(F.col("part").isin(parts))).write.partitionBy("part").mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(path))
-    remove_work(spark, staged)
 
 
 def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
@@ -209,7 +211,10 @@ def upsert_lines(spark: SparkSession, lines: DataFrame, table_path: str, key: tu
 
     def merge_rows(present: DataFrame) -> DataFrame:
         rows = batch.unionByName(present.drop("part").withColumn("_src", F.lit(0)), allowMissingColumns=True)
-        return latest_per_key(rows, order, key).withColumn("part", part)
+        # one shuffle brings the rows of a key together and those of a part into few files
+        share = F.pmod(F.shiftright(F.xxhash64(*key), 32), F.lit(PART_SHARES))
+        dealt = rows.withColumns({"part": part, "share": share}).repartition("part", "share")
+        return latest_per_key(dealt, order, key, dealt_by=("part", "share")).withColumn("part", part)
 
     replace_parts(spark, f"{table_path.rstrip('/')}/rows", ROW_SCHEMA, batch.select(part), merge_rows)
 
@@ -220,7 +225,7 @@ def upsert_lines(spark: SparkSession, lines: DataFrame, table_path: str, key: tu
 
     def merge_rejects(present: DataFrame) -> DataFrame:
         return present.join(files.select("file_name"), "file_name", "left_anti").unionByName(
-            rejects).unionByName(files, allowMissingColumns=True)
+            rejects).unionByName(files, allowMissingColumns=True).hint("rebalance", "part")
 
     replace_parts(spark, f"{table_path.rstrip('/')}/rejects", REJECT_SCHEMA, files.select("part"), merge_rejects)
     lines.unpersist()

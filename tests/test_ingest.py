@@ -178,3 +178,11 @@ def test_reloading_one_day_leaves_the_files_of_others(spark):
     assert dropfiles.reload_day(spark, days[0], table).count() == 4
     assert set(os.listdir(f"{table}/load_date=2024-03-02")) == files[2]
     assert set(os.listdir(f"{table}/load_date=2024-03-01")) != files[1]
+
+
+def test_upsert_shuffles_rows_once(spark):
+    rows = spark.range(20).selectExpr("cast(id % 5 as string) order_id", "timestamp_ntz'2024-01-01 00:00:00' time", "string(id) info",
+                                      "'s' stationName", "'t' type", "'f' file_name", "id", "cast(id % 5 % 3 as string) part", "id % 5 % 2 share")
+    best = dropfiles.latest_per_key(rows.repartition("part", "share"), F.col("id"), dealt_by=("part", "share"))
+    assert best._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(r["info"] for r in best.collect()) == ["15", "16", "17", "18", "19"]
